@@ -1,0 +1,24 @@
+"""Joins against a side that is usually small.
+
+Request tables (export requests, store listings of one run) are small next to
+the archive, but nothing guarantees it. ``join_small`` counts the small side
+first and broadcasts it only under a row bound; above the bound the join is
+left to the shuffle planner, where adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is
+    proven to hold at most ``max_rows`` rows."""
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
