@@ -111,6 +111,9 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
     manifest = manifest.drop("_needs", "ok", "candidate", "route", "target_path", "skip_reason",
                              "fetch_url", "reused_path")
     if output_dir:
+        saved = os.path.join(output_dir, "manifest_table")
+        manifest.write.mode("errorifexists").parquet(saved)
+        manifest = spark.read.parquet(saved)
         R.write_manifest(manifest, os.path.join(output_dir, "manifest"))
         R.status_counts(manifest).write.mode("overwrite").json(os.path.join(output_dir, "status_counts"))
         R.manifest_summary(manifest).write.mode("overwrite").json(os.path.join(output_dir, "summary"))
@@ -165,7 +168,7 @@ def harvest_url_column(spark: SparkSession, records: DataFrame, listing: DataFra
     out = _song_outcomes(spark, rows, listing, transport, store_root,
                          os.path.join(output_dir, "outcomes") if output_dir else None).drop("screened")
     if output_dir:
-        _write_url_reports(out, "url_column", "seq", "id", output_dir)
+        out = _write_url_reports(spark, out, "url_column", "seq", "id", output_dir)
     return out
 
 
@@ -205,14 +208,19 @@ def harvest_url_list(spark: SparkSession, lines: DataFrame, listing: DataFrame,
                           os.path.join(output_dir, "outcomes") if output_dir else None)
            .drop("screened", "seq"))
     if output_dir:
-        _write_url_reports(out, "url_list", "line_id", None, output_dir)
+        out = _write_url_reports(spark, out, "url_list", "line_id", None, output_dir)
     return out
 
 
-def _write_url_reports(out: DataFrame, job: str, order: str, id_col: str | None, output_dir: str):
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(os.path.join(output_dir, "entries"))
+def _write_url_reports(spark: SparkSession, out: DataFrame, job: str, order: str,
+                       id_col: str | None, output_dir: str) -> DataFrame:
+    """Save the outcome rows once, then write the summary and the report from them."""
+    saved = os.path.join(output_dir, "entries")
+    out.write.mode("errorifexists").parquet(saved)
+    out = spark.read.parquet(saved)
     R.outcome_summary(out, job).write.mode("overwrite").json(os.path.join(output_dir, "summary"))
     R.write_report(R.url_report(out, job, order, id_col), os.path.join(output_dir, "report"))
+    return out
 
 
 def new_store(spark: SparkSession) -> str:

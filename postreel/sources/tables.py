@@ -53,3 +53,22 @@ def media_files(spark: SparkSession, base: str) -> DataFrame:
 
 def http_responses(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "http_responses")
+
+
+def stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of its files, oldest first.
+
+    A table that is a folder grows by new files; each micro-batch takes the
+    files that arrived since the last one (at most ``max_files_per_trigger``).
+    A table stored as a single file is matched through a one-file glob,
+    because the file stream source lists folders.
+    """
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        folder, file_name = os.path.split(path)
+        dot = file_name.rfind(".")
+        path = os.path.join(folder, f"{file_name[:dot]}[.]{file_name[dot + 1:]}")
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
