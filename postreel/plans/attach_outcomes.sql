@@ -2,7 +2,7 @@
 WITH p AS (
     SELECT *, regexp_replace(lower(domain), '^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS d0 FROM posts
 ), u AS (
-    SELECT *, CASE WHEN d0 IS NULL OR d0 = '' THEN 'N/A'
+    SELECT *, CASE WHEN d0 IS NULL OR d0 IN ('', 'n/a') THEN 'N/A'
                    WHEN d0 IN ('youtu.be', 'm.youtube.com', 'music.youtube.com') THEN 'youtube.com'
                    WHEN d0 IN ('m.soundcloud.com', 'on.soundcloud.com') THEN 'soundcloud.com'
                    WHEN d0 = 'x.com' THEN 'twitter.com'

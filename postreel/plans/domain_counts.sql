@@ -4,7 +4,7 @@ WITH p AS (
     FROM posts
     WHERE link_flair_text IN ('Song - Audio Upload', 'Song - Human Written Lyrics', 'Song', 'Meme Song')
 )
-SELECT CASE WHEN d IS NULL OR d = '' THEN 'N/A'
+SELECT CASE WHEN d IS NULL OR d IN ('', 'n/a') THEN 'N/A'
             WHEN d IN ('youtu.be', 'm.youtube.com', 'music.youtube.com') THEN 'youtube.com'
             WHEN d IN ('m.soundcloud.com', 'on.soundcloud.com') THEN 'soundcloud.com'
             WHEN d = 'x.com' THEN 'twitter.com'
