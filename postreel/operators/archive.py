@@ -10,8 +10,11 @@ Scale notes:
 * Entity figures are two-level aggregations: first per (entity, kind, id),
   which removes repeated copies and never concentrates a hot entity in one
   task, then per entity with map-side partial aggregation.
-* Request tables join the archive through ``join_small``, which broadcasts
-  only a side of proven size; the archive itself is never broadcast.
+* Request tables join the archive with no broadcast hint: Spark broadcasts
+  the request side only when its size (from the files at planning time, or
+  measured after its shuffle stage under adaptive execution) is under
+  ``spark.sql.autoBroadcastJoinThreshold``; the archive is never broadcast.
+  Jobs save request-side tables before joining, so their size is known.
 * Ordered results (positions, running maxima) go through ``ordered``, which
   cuts each group into time buckets so a community holding a third of all
   records is still spread over many tasks.
@@ -25,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postreel.functions import count_label, created_seconds
-from postreel.operators.joins import join_small
 from postreel.operators.ordered import bucket_of, positions, running_max_before
 
 ENTITY_TYPES = ("subreddit", "author")
@@ -135,13 +137,13 @@ def validate_entities(requests: DataFrame, ent_records: DataFrame) -> DataFrame:
     """Check every export request; adds ``status`` and the entity's figures.
 
     The archive is first cut down to the requested entities with a semi-join
-    against the (small, size-checked) request keys, so only their records are
-    aggregated. Figures are null for entities with no record.
+    against the request keys, so only their records are aggregated. Figures
+    are null for entities with no record.
     """
     keys = requests.select(*ENTITY_KEY).distinct()
-    wanted = join_small(ent_records, keys, ENTITY_KEY, "left_semi")
+    wanted = ent_records.join(keys, ENTITY_KEY, "left_semi")
     profile = entity_profile(wanted)
-    joined = join_small(requests, profile, ENTITY_KEY, "left")
+    joined = requests.join(profile, ENTITY_KEY, "left")
     et, name = F.col("entity_type"), F.col("name")
     sd, ed = F.col("start_date"), F.col("end_date")
     bad_date = (sd.isNotNull() & ~F.coalesce(_is_real_date(sd), F.lit(False))) | \
@@ -175,10 +177,11 @@ def entity_time_bounds(validated: DataFrame) -> DataFrame:
 def filter_entity(ok_requests: DataFrame, ent_records: DataFrame) -> DataFrame:
     """Pairs of an ``ok`` request and a record of its entity.
 
-    The request side is broadcast when its size is proven small; the archive
-    side streams through the hash join, so a hot entity needs no shuffle.
+    When the request side is under the broadcast threshold the archive side
+    streams through a hash join and a hot entity needs no shuffle; above it,
+    adaptive execution splits the hot entity's shuffle partition.
     """
-    return join_small(ent_records, ok_requests, ENTITY_KEY, "inner")
+    return ent_records.join(ok_requests, ENTITY_KEY, "inner")
 
 
 def in_time_range(created_s: Column, start_ms: Column, end_ms: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postreel.functions import created_seconds
 from postreel.operators import archive as A
 from postreel.operators import pages as G
-from postreel.session import run_folder
+from postreel.session import run_folder, save_table
 from postreel.sources import tables
 from postreel.sources.archive_files import write_archive
 
@@ -41,7 +41,10 @@ def _validated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _bounds(spark: SparkSession, base: str) -> DataFrame:
-    return A.entity_time_bounds(_validated(spark, base))
+    """Valid requests with their ranges, saved: the small side of the archive joins."""
+    bounds = A.entity_time_bounds(_validated(spark, base)).select(
+        "request_id", *A.ENTITY_KEY, "start_ms", "end_ms")
+    return save_table(spark, bounds, "request-bounds")
 
 
 def entity_earliest_query(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +79,7 @@ def entity_time_bounds_query(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_entity_query(spark: SparkSession, base: str) -> DataFrame:
     """Every record of every valid request's entity, with no time bound."""
-    ok = _validated(spark, base).filter(F.col("status") == A.STATUS_OK).select("request_id", *A.ENTITY_KEY)
+    ok = _bounds(spark, base).select("request_id", *A.ENTITY_KEY)
     return A.filter_entity(ok, _entity_records(spark, base)).select("request_id", "kind", "seq")
 
 
@@ -193,6 +196,8 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
 
     * ``archive/``: whole records as JSON lines, partitioned by entity type,
       name and kind; overwrite replaces only the requested partitions;
+    * ``requests/``: every request with its status and entity figures,
+      saved once; the archive joins read this small table;
     * ``rejected/``: requests that failed a check, with their status;
     * ``quarantine/``: requested records that carry no usable time;
     * ``exported/``: one row per (request, record) exported, saved once so
@@ -200,7 +205,9 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     * ``progress/``: items, latest time and rate per request and kind.
     """
     ent = _whole_records(posts, comments)
-    validated = A.validate_entities(requests, ent.drop("record"))
+    checked_dir = os.path.join(folder, "requests")
+    A.validate_entities(requests, ent.drop("record")).write.mode("overwrite").parquet(checked_dir)
+    validated = spark.read.parquet(checked_dir)
     validated.filter(F.col("status") != A.STATUS_OK).write.mode("overwrite").parquet(
         os.path.join(folder, "rejected"))
     bounds = A.entity_time_bounds(validated).select("request_id", *A.ENTITY_KEY, "start_ms", "end_ms")

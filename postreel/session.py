@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -103,3 +103,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def save_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the saved files,
+    not from the archive), and the saved table carries its real size, so a
+    join against it can be planned as a broadcast only when it is small.
+    """
+    folder = run_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
