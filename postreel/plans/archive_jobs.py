@@ -137,6 +137,11 @@ def unpack_pages_query(spark: SparkSession, base: str) -> DataFrame:
     return G.unpack_pages(_parsed_pages(spark, base)).select("page_id", "pos", "id", "created_s")
 
 
+def failed_pages_query(spark: SparkSession, base: str) -> DataFrame:
+    """Failed search attempts with their stream, status and error text."""
+    return G.failed_pages(_parsed_pages(spark, base))
+
+
 def archive_scan(parsed: DataFrame) -> DataFrame:
     """The record stream of every request, rebuilt from its pages.
 
