@@ -9,6 +9,7 @@ folder of the shared root.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from postreel.functions import created_seconds
 from postreel.operators import archive as A
 from postreel.operators import pages as G
-from postreel.session import run_folder, save_table
+from postreel.session import run_folder, save_table, ship_package
 from postreel.sources import tables
+from postreel.sources.archive_api import ArchiveSearchSource
 from postreel.sources.archive_files import write_archive
 
 # Default range of the time-range query: the first half of 2024, in epoch ms.
@@ -170,6 +172,40 @@ def dense_seconds_query(spark: SparkSession, base: str) -> DataFrame:
         *G.STREAM_KEY, "created_s", "n_records", "page_max")
 
 
+# --- live archive source -----------------------------------------------------
+
+def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1,
+                      **options: str) -> DataFrame:
+    """Page the archive search service for ``requests`` on the executors.
+
+    ``requests`` are ``{entity_type, name, kind, start_ms, end_ms}`` (one per
+    request and kind, bounded by the number of requests); ``options`` choose
+    the transport (see ``sources.archive_api``). Returns each stream's records
+    once (first occurrence), with records lacking a time left out.
+    """
+    ship_package(spark)
+    spark.dataSource.register(ArchiveSearchSource)
+    reader = (spark.read.format(ArchiveSearchSource.name())
+              .option("requests", json.dumps(requests)).option("slices", str(slices)))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    rows = reader.load()
+    first = F.min_by(F.struct("created_s", "page_no", "pos"), F.struct("page_no", "pos"))
+    return (rows.filter(F.col("created_s").isNotNull() & F.col("id").isNotNull())
+            .groupBy(*G.STREAM_KEY, "id").agg(first.alias("_f"))
+            .select(*G.STREAM_KEY, "id", "_f.created_s"))
+
+
+def live_archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the saved search responses through the live archive source."""
+    chains = (tables.search_pages(spark, base).select(*G.STREAM_KEY).distinct()
+              .orderBy(*G.STREAM_KEY).collect())
+    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
+                for c in chains]
+    return live_archive_scan(spark, requests, transport="recorded", retry_pause="0",
+                             recorded_path=tables.table_path(base, "search_pages"))
+
+
 # --- export job ------------------------------------------------------------
 
 def _whole_records(posts: DataFrame, comments: DataFrame) -> DataFrame:
