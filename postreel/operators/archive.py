@@ -239,7 +239,7 @@ def resume_cursors(bounds: DataFrame, held: DataFrame) -> DataFrame:
 
 # Width of the time buckets that spread one community's ordering over tasks.
 ORDER_BUCKET_SECONDS = 3_600
-LATE_BUCKET_SECONDS = 86_400
+LATE_BUCKET_SECONDS = 3_600
 
 
 def order_by_time(recs: DataFrame, group: Sequence[str] = ("subreddit", "kind"),
