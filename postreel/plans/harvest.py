@@ -22,7 +22,7 @@ from postreel.operators import store as S
 from postreel.operators.fetch import fetch_targets
 from postreel.operators.keys import spread_null_key
 from postreel.sources.media_store import list_store
-from postreel.session import run_folder
+from postreel.session import run_folder, save_table
 
 # The harvest needs only these post columns; the scan reads nothing else.
 PLAN_COLUMNS = ("seq", "id", "title", "url", "domain", "link_flair_text", "is_video", "secure_media")
@@ -83,6 +83,17 @@ def join_outcomes(df: DataFrame, outcomes: DataFrame, needs: str) -> DataFrame:
     return df.withColumn("_k", key).join(o, F.col("_k") == F.col("_t"), "left").drop("_k", "_t")
 
 
+def _saved(spark: SparkSession, df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Save a plan once before fetching, so the fetch and every report read
+    the same rows (the store changes while the fetch runs) and a lost executor
+    recomputes from the saved plan."""
+    if output_dir is None:
+        return save_table(spark, df, name)
+    folder = os.path.join(output_dir, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 @dataclass
 class PostHarvest:
     plan: DataFrame
@@ -103,7 +114,8 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
     """
     listing = store_listing(spark, listing, store_root)
     flair_posts = P.filter_flair(posts, flairs)
-    plan = plan_posts(flair_posts, listing, flairs, force, keep_all=True, max_items=max_items)
+    plan = _saved(spark, plan_posts(flair_posts, listing, flairs, force, keep_all=True, max_items=max_items),
+                  output_dir, "plan")
     outcomes = fetch_targets(spark, fetch_requests(plan), transport, store_root,
                              os.path.join(output_dir, "outcomes") if output_dir else None)
     needs = F.col("candidate") & F.col("skip_reason").isNull() & ~F.coalesce(F.col("reused"), F.lit(False))
@@ -129,6 +141,7 @@ def _song_outcomes(spark, rows: DataFrame, listing: DataFrame, transport, store_
               .join(present, F.col("_pk") == F.col("_stored"), "left")
               .withColumn("reused", F.col("_stored").isNotNull())
               .drop("_pk", "_stored"))
+    marked = _saved(spark, marked, os.path.dirname(outcome_dir) if outcome_dir else None, "plan")
     live = F.col("screened") & F.col("song_id").isNotNull()
     requests = (marked.filter(live & ~F.col("reused"))
                 .select("target_path", F.col("fetch_url"), "seq"))
