@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,6 +224,7 @@ def _whole_records(posts: DataFrame, comments: DataFrame) -> DataFrame:
 @dataclass
 class Export:
     folder: str
+    run: str
     validated: DataFrame
     exported: DataFrame
     progress: DataFrame
@@ -233,42 +235,43 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
                    elapsed_s: float = DEFAULT_ELAPSED_S) -> Export:
     """Export the records of many requested entities.
 
-    Writes under ``folder``:
+    Writes ``<folder>/archive/``: whole records as JSON lines, partitioned by
+    entity type, name and kind; overwrite replaces only the requested
+    partitions, append adds. Every run also writes its own reports under a new
+    ``<folder>/runs/<run id>/`` (nothing of an earlier run is replaced):
 
-    * ``archive/``: whole records as JSON lines, partitioned by entity type,
-      name and kind; overwrite replaces only the requested partitions;
-    * ``requests/``: every request with its status and entity figures,
-      saved once; the archive joins read this small table;
+    * ``requests/``: every request with its status and entity figures, saved
+      once; the archive joins read this small table;
     * ``rejected/``: requests that failed a check, with their status;
     * ``quarantine/``: requested records that carry no usable time;
     * ``exported/``: one row per (request, record) exported, saved once so
       every report reads the same rows;
     * ``progress/``: items, latest time and rate per request and kind.
     """
+    run = os.path.join(folder, "runs", uuid.uuid4().hex[:16])
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(run, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     ent = _whole_records(posts, comments)
-    checked_dir = os.path.join(folder, "requests")
-    A.validate_entities(requests, ent.drop("record")).write.mode("overwrite").parquet(checked_dir)
-    validated = spark.read.parquet(checked_dir)
-    validated.filter(F.col("status") != A.STATUS_OK).write.mode("overwrite").parquet(
-        os.path.join(folder, "rejected"))
+    validated = save(A.validate_entities(requests, ent.drop("record")), "requests")
+    save(validated.filter(F.col("status") != A.STATUS_OK), "rejected")
     bounds = A.entity_time_bounds(validated).select("request_id", *A.ENTITY_KEY, "start_ms", "end_ms")
     matched = A.filter_entity(bounds, ent)
-    matched.filter(F.col("created_s").isNull()).select(
-        "request_id", *A.ENTITY_KEY, "kind", "seq", "record").write.mode("overwrite").parquet(
-        os.path.join(folder, "quarantine"))
+    save(matched.filter(F.col("created_s").isNull())
+         .select("request_id", *A.ENTITY_KEY, "kind", "seq", "record"), "quarantine")
     rows = matched.filter(A.in_time_range(F.col("created_s"), F.col("start_ms"), F.col("end_ms")))
-    exported_dir = os.path.join(folder, "exported")
-    rows.select("request_id", *A.ENTITY_KEY, "kind", "seq", "id", "created_s", "record") \
-        .write.mode("overwrite").parquet(exported_dir)
-    exported = spark.read.parquet(exported_dir)
+    exported = save(rows.select("request_id", *A.ENTITY_KEY, "kind", "seq", "id", "created_s", "record"),
+                    "exported")
     # One file record per (entity, kind, seq): overlapping requests of one
     # entity share the entity's files.
     files = exported.dropDuplicates([*A.ENTITY_KEY, "kind", "seq"])
     requested = bounds.select(*A.ENTITY_KEY, F.explode(F.array(*[F.lit(k) for k in A.KINDS])).alias("kind"))
     write_archive(files, requested, os.path.join(folder, "archive"), append=append)
-    progress = A.ingest_progress(exported, elapsed_s)
-    progress.write.mode("overwrite").parquet(os.path.join(folder, "progress"))
-    return Export(folder, validated, exported, spark.read.parquet(os.path.join(folder, "progress")))
+    progress = save(A.ingest_progress(exported, elapsed_s), "progress")
+    return Export(folder, run, validated, exported, progress)
 
 
 def export_archive_query(spark: SparkSession, base: str) -> DataFrame:
@@ -310,7 +313,7 @@ def read_posts(spark: SparkSession, posts: DataFrame, quarantine_dir: str) -> Da
     timed = (posts.withColumn("created_s", created_seconds("created_utc"))
              .withColumn("created_at", F.timestamp_seconds("created_s"))
              .withColumn("fallback_url", F.col("secure_media.reddit_video.fallback_url")))
-    timed.filter(F.col("created_s").isNull()).write.mode("overwrite").parquet(quarantine_dir)
+    timed.filter(F.col("created_s").isNull()).write.mode("errorifexists").parquet(quarantine_dir)
     return timed.filter(F.col("created_s").isNotNull())
 
 

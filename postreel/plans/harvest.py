@@ -127,8 +127,8 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
         manifest.write.mode("errorifexists").parquet(saved)
         manifest = spark.read.parquet(saved)
         R.write_manifest(manifest, os.path.join(output_dir, "manifest"))
-        R.status_counts(manifest).write.mode("overwrite").json(os.path.join(output_dir, "status_counts"))
-        R.manifest_summary(manifest).write.mode("overwrite").json(os.path.join(output_dir, "summary"))
+        R.status_counts(manifest).write.mode("errorifexists").json(os.path.join(output_dir, "status_counts"))
+        R.manifest_summary(manifest).write.mode("errorifexists").json(os.path.join(output_dir, "summary"))
     return PostHarvest(plan, outcomes, manifest)
 
 
@@ -231,7 +231,7 @@ def _write_url_reports(spark: SparkSession, out: DataFrame, job: str, order: str
     saved = os.path.join(output_dir, "entries")
     out.write.mode("errorifexists").parquet(saved)
     out = spark.read.parquet(saved)
-    R.outcome_summary(out, job).write.mode("overwrite").json(os.path.join(output_dir, "summary"))
+    R.outcome_summary(out, job).write.mode("errorifexists").json(os.path.join(output_dir, "summary"))
     R.write_report(R.url_report(out, job, order, id_col), os.path.join(output_dir, "report"))
     return out
 

@@ -112,6 +112,6 @@ def save_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     not from the archive), and the saved table carries its real size, so a
     join against it can be planned as a broadcast only when it is small.
     """
-    folder = run_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(folder)
+    folder = os.path.join(run_folder(spark, purpose), "table")
+    df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)

@@ -112,7 +112,7 @@ def test_export_replaces_only_requested_partitions(spark, scratch_dir):
     archive_jobs.export_archive(spark, posts, comments, requests, folder, append=True)
     appended = read_archive(spark, os.path.join(folder, "archive")).count()
     assert appended == after.count() + distinct_rows
-    quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
+    quarantine = spark.read.parquet(os.path.join(job.run, "quarantine"))
     assert quarantine.filter(F.col("seq").isNull()).count() == 0
 
 
