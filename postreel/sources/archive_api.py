@@ -31,7 +31,7 @@ import time
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = ("entity_type string, name string, kind string, page_no int, pos int, "
           "id string, created_s bigint, record string")
@@ -116,10 +116,10 @@ def _page_records(status: int, text: str) -> list | None:
     return data if isinstance(data, list) else []
 
 
-class ArchiveSearchReader(DataSourceReader):
+class SourceSettings:
+    """Transport and retry settings shared by the batch and stream readers."""
+
     def __init__(self, options: dict):
-        self.requests = json.loads(options.get("requests", "[]"))
-        self.slices = int(options.get("slices", "1"))
         self.transport = options.get("transport", "http")
         self.base_url = options.get("base_url", "")
         self.recorded_path = options.get("recorded_path", "")
@@ -127,6 +127,94 @@ class ArchiveSearchReader(DataSourceReader):
         self.retry_pause = float(options.get("retry_pause", "1.0"))
         self.timeout = float(options.get("timeout", "60"))
 
+    def open(self, req: SliceRequest):
+        if self.transport == "recorded":
+            return RecordedArchiveTransport(self.recorded_path, req)
+        return HttpArchiveTransport(self.base_url, self.timeout)
+
+
+def _fetch(settings: SourceSettings, transport, req: SliceRequest, after_ms: int) -> list:
+    failures = 0
+    while True:
+        status, text = transport.get(req, after_ms)
+        records = _page_records(status, text)
+        if records is not None:
+            return records
+        failures += 1
+        if failures > settings.max_retries:
+            raise RuntimeError(
+                f"retry budget exhausted for {req.entity_type}/{req.name}/{req.kind} after {after_ms}: "
+                f"status {status}")
+        time.sleep(settings.retry_pause * failures)
+
+
+def _neighbour_time(secs_of: list, pos: int) -> int | None:
+    for i in range(pos - 1, -1, -1):
+        if secs_of[i] is not None:
+            return secs_of[i]
+    for i in range(pos + 1, len(secs_of)):
+        if secs_of[i] is not None:
+            return secs_of[i]
+    return None
+
+
+def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> Iterator[tuple]:
+    """Page through one slice, oldest first, yielding each record once."""
+    transport = transport or settings.open(req)
+    after = req.lo_ms - 1
+    boundary: set[str] = set()
+    page_no = 0
+    while True:
+        records = _fetch(settings, transport, req, after)
+        if not records:
+            return
+        secs_of = [record_seconds(r.get("created_utc")) if isinstance(r, dict) else None for r in records]
+        times = [t for t in secs_of if t is not None]
+        done = False
+        fresh: set[str] = set()
+        for pos, rec in enumerate(records):
+            if not isinstance(rec, dict):
+                continue
+            rid = rec.get("id")
+            rid = None if rid is None else str(rid)
+            secs = secs_of[pos]
+            # A record without a time is placed by its nearest timed neighbour
+            # on the page, so it falls into exactly one slice or window.
+            at = secs if secs is not None else _neighbour_time(secs_of, pos)
+            if at is not None:
+                if at * 1000 < req.lo_ms:
+                    continue
+                if req.hi_ms is not None and at * 1000 >= req.hi_ms:
+                    done = done or secs is not None
+                    continue
+            if rid is not None and rid in boundary:
+                continue
+            if rid is not None:
+                fresh.add(rid)
+            yield (req.entity_type, req.name, req.kind, page_no, pos, rid, secs,
+                   json.dumps(rec, ensure_ascii=False, default=str))
+        if done:
+            return
+        if not times:
+            raise RuntimeError(f"a page of {req.entity_type}/{req.name}/{req.kind} has no record time")
+        last = max(times)
+        next_after = last * 1000 - 1
+        if next_after <= after:
+            # A whole page inside one second: the cursor cannot move within
+            # it, so skip past that second (dense_seconds reports these).
+            next_after = last * 1000 + 999
+        boundary = {str(r.get("id")) for r in records
+                    if isinstance(r, dict) and record_seconds(r.get("created_utc")) == last} | fresh
+        after = next_after
+        page_no += 1
+
+
+class ArchiveSearchReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.requests = json.loads(options.get("requests", "[]"))
+        self.slices = int(options.get("slices", "1"))
+        self.settings = SourceSettings(options)
+
     def partitions(self) -> list[SliceRequest]:
         parts = []
         for r in self.requests:
@@ -134,71 +222,54 @@ class ArchiveSearchReader(DataSourceReader):
                 parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi))
         return parts
 
-    def _open(self, req: SliceRequest):
-        if self.transport == "recorded":
-            return RecordedArchiveTransport(self.recorded_path, req)
-        return HttpArchiveTransport(self.base_url, self.timeout)
+    def read(self, partition: SliceRequest) -> Iterator[tuple]:
+        return page_slice(self.settings, partition)
+
 
-    def _fetch(self, transport, req: SliceRequest, after_ms: int) -> list:
-        failures = 0
-        while True:
-            status, text = transport.get(req, after_ms)
-            records = _page_records(status, text)
-            if records is not None:
-                return records
-            failures += 1
-            if failures > self.max_retries:
-                raise RuntimeError(
-                    f"retry budget exhausted for {req.entity_type}/{req.name}/{req.kind} after {after_ms}: "
-                    f"status {status}")
-            time.sleep(self.retry_pause * failures)
+class ArchiveSearchStreamReader(DataSourceStreamReader):
+    """Incremental ingestion by event-time cursor.
+
+    The offset is a time in epoch milliseconds. Each micro-batch covers the
+    window from the last offset to the new one, for every request: one input
+    partition per request, paged as in the batch reader and clipped to the
+    window, so windows never overlap and a record belongs to exactly one
+    batch. The newest offset stays ``lag_ms`` behind the clock so late
+    records can still arrive, and never passes ``until_ms`` when that is set;
+    with ``trigger(availableNow=True)`` the stream stops once caught up, and a
+    restart resumes from the offset in its checkpoint.
+    """
+
+    def __init__(self, options: dict):
+        self.requests = json.loads(options.get("requests", "[]"))
+        self.settings = SourceSettings(options)
+        self.lag_ms = int(options.get("lag_ms", "0"))
+        self.until_ms = int(options["until_ms"]) if options.get("until_ms") else None
+        starts = [int(r.get("start_ms") or 0) for r in self.requests] or [0]
+        self.start_ms = int(options.get("start_ms", min(starts)))
+
+    def initialOffset(self) -> dict:
+        return {"ms": self.start_ms}
+
+    def latestOffset(self) -> dict:
+        now = int(time.time() * 1000) - self.lag_ms
+        if self.until_ms is not None:
+            now = min(now, self.until_ms)
+        return {"ms": max(now, self.start_ms)}
+
+    def partitions(self, start: dict, end: dict) -> list[SliceRequest]:
+        parts = []
+        for r in self.requests:
+            lo = max(int(start["ms"]), int(r.get("start_ms") or 0))
+            hi = int(end["ms"]) if r.get("end_ms") is None else min(int(end["ms"]), int(r["end_ms"]))
+            if hi > lo:
+                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi))
+        return parts
 
     def read(self, partition: SliceRequest) -> Iterator[tuple]:
-        req = partition
-        transport = self._open(req)
-        after = req.lo_ms - 1
-        boundary: set[str] = set()
-        page_no = 0
-        while True:
-            records = self._fetch(transport, req, after)
-            if not records:
-                return
-            times = []
-            done = False
-            fresh: set[str] = set()
-            for pos, rec in enumerate(records):
-                if not isinstance(rec, dict):
-                    continue
-                rid = rec.get("id")
-                rid = None if rid is None else str(rid)
-                secs = record_seconds(rec.get("created_utc"))
-                if secs is not None:
-                    times.append(secs)
-                    if secs * 1000 < req.lo_ms:
-                        continue
-                    if req.hi_ms is not None and secs * 1000 >= req.hi_ms:
-                        done = True
-                        continue
-                if rid is not None and rid in boundary:
-                    continue
-                if rid is not None:
-                    fresh.add(rid)
-                yield (req.entity_type, req.name, req.kind, page_no, pos, rid, secs,
-                       json.dumps(rec, ensure_ascii=False, default=str))
-            if done:
-                return
-            if not times:
-                raise RuntimeError(f"a page of {req.entity_type}/{req.name}/{req.kind} has no record time")
-            last = max(times)
-            next_after = last * 1000 - 1
-            if next_after <= after:
-                # A whole page inside one second: the cursor cannot move within
-                # it, so skip past that second (dense_seconds reports these).
-                next_after = last * 1000 + 999
-            boundary = {str(r.get("id")) for r in records
-                        if isinstance(r, dict) and record_seconds(r.get("created_utc")) == last} | fresh
-            after = next_after
-            page_no += 1
+        return page_slice(self.settings, partition)
+
+    def commit(self, end: dict) -> None:
+        pass
 
 
 class ArchiveSearchSource(DataSource):
@@ -211,3 +282,6 @@ class ArchiveSearchSource(DataSource):
 
     def reader(self, schema) -> ArchiveSearchReader:
         return ArchiveSearchReader(self.options)
+
+    def streamReader(self, schema) -> ArchiveSearchStreamReader:
+        return ArchiveSearchStreamReader(self.options)

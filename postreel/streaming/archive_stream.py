@@ -124,3 +124,62 @@ def archive_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def stream_progress_query(spark: SparkSession, base: str) -> DataFrame:
     """Stream the saved search responses; return the final running figures."""
     return read_progress(spark, _ingest(spark, base)).select(*G.STREAM_KEY, "n_items", "latest_s")
+
+
+# --- ingestion straight from the archive search service ----------------------
+
+def ingest_records_batch(spark: SparkSession, paths: ArchiveStreamPaths):
+    """The ``foreachBatch`` function of the live stream: records arrive
+    already paged (``sources.archive_api``); timed records go to the sink once
+    per stream and id, the rest to the quarantine."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        timed = F.col("created_s").isNotNull() & F.col("id").isNotNull()
+        _write_partition(batch.filter(~timed), paths.quarantine, batch_id)
+        first = F.min_by(F.struct("created_s", "record"), F.struct("page_no", "pos"))
+        firsts = (batch.filter(timed).groupBy(*G.STREAM_KEY, "id").agg(first.alias("_f"))
+                  .select(*G.STREAM_KEY, "id", "_f.created_s", "_f.record"))
+        held = _earlier(spark, paths.sink, batch_id)
+        new = firsts if held is None else firsts.join(held.select(*KEY), KEY, "left_anti")
+        _write_partition(new, paths.sink, batch_id)
+
+    return run
+
+
+def run_live_archive_stream(spark: SparkSession, requests: list[dict], paths: ArchiveStreamPaths,
+                            **options: str) -> None:
+    """Ingest ``requests`` from the archive search service until caught up.
+
+    Options go to the ``archive_search`` source (transport, ``lag_ms``,
+    ``until_ms``, retry settings); the checkpoint keeps the time cursor, so a
+    later run continues where this one stopped.
+    """
+    import json
+
+    from postreel.session import ship_package
+    from postreel.sources.archive_api import ArchiveSearchSource
+
+    ship_package(spark)
+    spark.dataSource.register(ArchiveSearchSource)
+    reader = spark.readStream.format(ArchiveSearchSource.name()).option("requests", json.dumps(requests))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    query = (reader.load().writeStream
+             .foreachBatch(ingest_records_batch(spark, paths))
+             .option("checkpointLocation", paths.checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+
+
+def live_archive_stream_query(spark: SparkSession, base: str) -> DataFrame:
+    """Stream every request chain of the saved responses through the live
+    source (replaying them in place of the service); return the records."""
+    chains = (tables.search_pages(spark, base).select(*G.STREAM_KEY).distinct()
+              .orderBy(*G.STREAM_KEY).collect())
+    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
+                for c in chains]
+    paths = ArchiveStreamPaths.under(run_folder(spark, "live-archive-stream"))
+    run_live_archive_stream(spark, requests, paths, transport="recorded", retry_pause="0",
+                            recorded_path=tables.table_path(base, "search_pages"))
+    return spark.read.parquet(paths.sink).select(*G.STREAM_KEY, "id", "created_s")

@@ -31,7 +31,7 @@ class FakeService:
 def run(service, requests, slices=1, max_retries=10):
     reader = ArchiveSearchReader({"requests": json.dumps(requests), "slices": str(slices),
                                   "max_retries": str(max_retries), "retry_pause": "0"})
-    reader._open = lambda req: service
+    reader.settings.open = lambda req: service
     rows = []
     for part in reader.partitions():
         rows.extend(reader.read(part))

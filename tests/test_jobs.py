@@ -179,3 +179,23 @@ def test_upsert_is_order_free(spark, scratch_dir):
     v3 = archive_jobs.upsert_posts(spark, v2, late, os.path.join(scratch_dir, "v3"))
     whole = archive_jobs.upsert_posts(spark, None, posts, os.path.join(scratch_dir, "w"))
     assert_same("upsert", spark_rows(v3, cols), spark_rows(whole, cols))
+
+
+def test_live_stream_windows_and_restart(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    chains = tables.search_pages(spark, base).select("entity_type", "name", "kind").distinct().collect()
+    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
+                for c in chains]
+    paths = S.ArchiveStreamPaths.under(os.path.join(scratch_dir, "live"))
+    opts = {"transport": "recorded", "retry_pause": "0",
+            "recorded_path": tables.table_path(base, "search_pages")}
+    # Three runs with a moving horizon: each resumes from the checkpointed cursor.
+    for until in ("1704067200000", "1735689600000", None):
+        extra = {"until_ms": until} if until else {}
+        S.run_live_archive_stream(spark, requests, paths, **opts, **extra)
+    cols = ["entity_type", "name", "kind", "id", "created_s"]
+    got = spark_rows(spark.read.parquet(paths.sink).select(*cols), cols)
+    want = spark_rows(archive_jobs.live_archive_scan_query(spark, base).select(*cols), cols)
+    assert_same("live_stream", got, want)
+    commits = [f for f in os.listdir(os.path.join(paths.checkpoint, "commits")) if f.isdigit()]
+    assert len(commits) == 3
