@@ -199,6 +199,8 @@ def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1
 
 def live_archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
     """Replay the saved search responses through the live archive source."""
+    # One row per request chain: the source's partition plan, bounded by the
+    # number of requests, not by the volume of records.
     chains = (tables.search_pages(spark, base).select(*G.STREAM_KEY).distinct()
               .orderBy(*G.STREAM_KEY).collect())
     requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
