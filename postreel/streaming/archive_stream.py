@@ -1,19 +1,24 @@
 """Incremental archive ingestion from archive search responses.
 
-Search responses arrive as a stream in receive (``page_id``) order. Each
-micro-batch is unpacked and its records are appended to the archive sink,
-each record once per request stream, keeping its first occurrence. The
-stream stops once caught up (``availableNow``) and resumes from its
-checkpoint.
-
-Exactly once: a micro-batch writes only its own sink partition
-(``batch_id=<n>``, dynamic overwrite), and decides what is new against the
-partitions of earlier batches only. A batch replayed after a failure
-therefore rewrites the same rows, and a restart adds no duplicates.
-
-Alongside, a running progress table keeps items and the latest record time
-per request stream (``progress/batch_id=<n>`` is the snapshot after batch n),
-and records without a time go to ``quarantine/``.
+Search responses arrive as a stream in receive (``page_id``) order and are
+unpacked into records. A streaming aggregation keyed by (request stream,
+record id) keeps each record's first occurrence (smallest page, then
+position) in the state store, so a repeat at a page break, in the same
+micro-batch or a later one, never wins over the first. In update mode every
+micro-batch hands over only the keys it touched, with their first
+occurrence; a key is new when that occurrence lies after the stream's
+high-water page of earlier batches. The work per micro-batch is therefore
+proportional to the batch, not to the archive.
+
+Exactly once: a micro-batch writes only its own partitions (``batch_id=<n>``
+of the archive and of the progress table, dynamic overwrite) and reads only
+the snapshot of earlier batches, so a replayed batch rewrites the same rows
+and a restart adds no duplicates. The stream stops once caught up
+(``availableNow``) and resumes from its checkpoints.
+
+``progress/batch_id=<n>`` is the running figure per request stream after
+batch n (items, latest record time, high-water page). Records without a time
+go to ``quarantine/`` through a second, stateless query on the same source.
 """
 
 from __future__ import annotations
@@ -38,10 +43,12 @@ class ArchiveStreamPaths:
     progress: str
     quarantine: str
     checkpoint: str
+    touched: str
 
     @classmethod
     def under(cls, folder: str) -> "ArchiveStreamPaths":
-        return cls(*(os.path.join(folder, p) for p in ("archive", "progress", "quarantine", "checkpoint")))
+        names = ("archive", "progress", "quarantine", "checkpoint", "touched")
+        return cls(*(os.path.join(folder, p) for p in names))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,36 +70,77 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
+def _last_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The progress snapshot written by the latest batch before ``batch_id``."""
+    before = _earlier(spark, path, batch_id)
+    if before is None:
+        return None
+    last = before.agg(F.max("batch_id")).first()[0]
+    return None if last is None else before.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def first_occurrences(pages: DataFrame) -> DataFrame:
+    """Streaming: each (stream, id) with its first occurrence so far and the
+    last page it was seen on."""
+    unpacked = G.unpack_pages(G.parse_pages(pages))
+    first = F.min_by(F.struct("page_id", "pos", "created_s"), F.struct("page_id", "pos"))
+    return (unpacked.filter(F.col("created_s").isNotNull() & F.col("id").isNotNull())
+            .groupBy(*KEY).agg(first.alias("_f"), F.max("page_id").alias("last_page"))
+            .select(*KEY, "_f.created_s", "_f.page_id", "_f.pos", "last_page"))
+
+
 def ingest_batch(spark: SparkSession, paths: ArchiveStreamPaths):
-    """The ``foreachBatch`` function of the archive stream."""
+    """The ``foreachBatch`` function: append new records, advance progress."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        unpacked = G.unpack_pages(G.parse_pages(batch))
-        _write_partition(G.quarantined_records(unpacked).drop("record"), paths.quarantine, batch_id)
-        firsts = G.first_occurrences(unpacked).select(*SINK_COLUMNS, "record")
-        held = _earlier(spark, paths.sink, batch_id)
-        new = firsts if held is None else firsts.join(held.select(*KEY), KEY, "left_anti")
-        _write_partition(new, paths.sink, batch_id)
+        # Save the touched keys once: the micro-batch holds a stateful step,
+        # and every later read must see the same rows.
+        _write_partition(batch, paths.touched, batch_id)
+        touched = spark.read.parquet(paths.touched).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        before = _last_snapshot(spark, paths.progress, batch_id)
+        if before is None:
+            new = touched
+        else:
+            mark = before.select(*G.STREAM_KEY, F.col("last_page").alias("_hw"))
+            new = (touched.join(mark, G.STREAM_KEY, "left")
+                   .filter(F.col("_hw").isNull() | (F.col("page_id") > F.col("_hw"))).drop("_hw"))
+        _write_partition(new.select(*SINK_COLUMNS, "pos"), paths.sink, batch_id)
         added = (spark.read.parquet(paths.sink).filter(F.col("batch_id") == batch_id)
                  .groupBy(*G.STREAM_KEY)
                  .agg(F.count(F.lit(1)).alias("n_items"), F.max("created_s").alias("latest_s")))
-        before = _earlier(spark, paths.progress, batch_id)
+        seen = touched.groupBy(*G.STREAM_KEY).agg(F.max("last_page").alias("last_page"))
+        step = added.join(seen, G.STREAM_KEY, "full")
         if before is not None:
-            last = before.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                added = added.unionByName(before.filter(F.col("batch_id") == last).drop("batch_id"))
-        snapshot = (added.groupBy(*G.STREAM_KEY)
-                    .agg(F.sum("n_items").cast("bigint").alias("n_items"), F.max("latest_s").alias("latest_s")))
+            step = step.unionByName(before)
+        snapshot = step.groupBy(*G.STREAM_KEY).agg(
+            F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("n_items"),
+            F.max("latest_s").alias("latest_s"), F.max("last_page").alias("last_page"))
         _write_partition(snapshot, paths.progress, batch_id)
 
     return run
 
 
 def run_archive_stream(spark: SparkSession, pages: DataFrame, paths: ArchiveStreamPaths) -> None:
-    """Ingest a stream of search responses until it is caught up."""
-    query = (pages.writeStream
-             .foreachBatch(ingest_batch(spark, paths))
-             .option("checkpointLocation", paths.checkpoint)
+    """Ingest a stream of search responses until it is caught up.
+
+    ``pages`` is a streaming DataFrame of search responses; call this with a
+    new one for each run (a streaming source is started once per query).
+    """
+    records = (first_occurrences(pages).writeStream
+               .outputMode("update")
+               .foreachBatch(ingest_batch(spark, paths))
+               .option("checkpointLocation", os.path.join(paths.checkpoint, "records"))
+               .trigger(availableNow=True)
+               .start())
+    records.awaitTermination()
+
+
+def run_quarantine_stream(spark: SparkSession, pages: DataFrame, paths: ArchiveStreamPaths) -> None:
+    """Append the records without a time (or id) of a response stream to the quarantine."""
+    unpacked = G.unpack_pages(G.parse_pages(pages))
+    query = (G.quarantined_records(unpacked).drop("record").writeStream
+             .format("parquet").option("path", paths.quarantine)
+             .option("checkpointLocation", os.path.join(paths.checkpoint, "quarantine"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -113,6 +161,7 @@ def read_progress(spark: SparkSession, paths: ArchiveStreamPaths) -> DataFrame:
 def _ingest(spark: SparkSession, base: str) -> ArchiveStreamPaths:
     paths = ArchiveStreamPaths.under(run_folder(spark, "archive-stream"))
     run_archive_stream(spark, tables.stream(spark, base, "search_pages"), paths)
+    run_quarantine_stream(spark, tables.stream(spark, base, "search_pages"), paths)
     return paths
 
 
@@ -131,7 +180,12 @@ def stream_progress_query(spark: SparkSession, base: str) -> DataFrame:
 def ingest_records_batch(spark: SparkSession, paths: ArchiveStreamPaths):
     """The ``foreachBatch`` function of the live stream: records arrive
     already paged (``sources.archive_api``); timed records go to the sink once
-    per stream and id, the rest to the quarantine."""
+    per stream and id, the rest to the quarantine.
+
+    Micro-batches cover disjoint time windows and a record has one creation
+    time, so it can only arrive in one batch: deduplication within the batch
+    is all that is needed, and no batch reads what earlier ones wrote.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         timed = F.col("created_s").isNotNull() & F.col("id").isNotNull()
@@ -139,9 +193,7 @@ def ingest_records_batch(spark: SparkSession, paths: ArchiveStreamPaths):
         first = F.min_by(F.struct("created_s", "record"), F.struct("page_no", "pos"))
         firsts = (batch.filter(timed).groupBy(*G.STREAM_KEY, "id").agg(first.alias("_f"))
                   .select(*G.STREAM_KEY, "id", "_f.created_s", "_f.record"))
-        held = _earlier(spark, paths.sink, batch_id)
-        new = firsts if held is None else firsts.join(held.select(*KEY), KEY, "left_anti")
-        _write_partition(new, paths.sink, batch_id)
+        _write_partition(firsts, paths.sink, batch_id)
 
     return run
 
