@@ -197,14 +197,18 @@ def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1
             .select(*G.STREAM_KEY, "id", "_f.created_s"))
 
 
+def recorded_requests(spark: SparkSession, base: str) -> list[dict]:
+    """The request runs of the saved responses, as requests the archive
+    source can replay: one per run, bounded by the number of requests made,
+    not by the volume of records."""
+    runs = G.recorded_runs(_parsed_pages(spark, base)).orderBy(*G.STREAM_KEY, "run_no").collect()
+    return [{"entity_type": r.entity_type, "name": r.name, "kind": r.kind, "start_ms": 0, "end_ms": None,
+             "first_page": r.first_page, "last_page": r.last_page} for r in runs]
+
+
 def live_archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
     """Replay the saved search responses through the live archive source."""
-    # One row per request chain: the source's partition plan, bounded by the
-    # number of requests, not by the volume of records.
-    chains = (tables.search_pages(spark, base).select(*G.STREAM_KEY).distinct()
-              .orderBy(*G.STREAM_KEY).collect())
-    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
-                for c in chains]
+    requests = recorded_requests(spark, base)
     return live_archive_scan(spark, requests, transport="recorded", retry_pause="0",
                              recorded_path=tables.table_path(base, "search_pages"))
 

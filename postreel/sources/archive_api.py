@@ -19,7 +19,7 @@ responses (a table shaped like ``search_pages``) in receive order, which is
 how the source is tested without a network.
 
 Options: ``requests`` (JSON list of ``{entity_type, name, kind, start_ms,
-end_ms}``), ``slices`` (per request, default 1), ``transport`` (``http`` or
+end_ms}``, plus ``first_page`` and ``last_page`` of a recorded run to replay), ``slices`` (per request, default 1), ``transport`` (``http`` or
 ``recorded``), ``base_url``, ``recorded_path``, ``max_retries`` (default 10),
 ``retry_pause`` (seconds per step, default 1.0), ``timeout`` (seconds).
 """
@@ -39,10 +39,13 @@ EMPTY_PAGE = '{"data": []}'
 
 
 class SliceRequest(InputPartition):
-    def __init__(self, entity_type: str, name: str, kind: str, lo_ms: int, hi_ms: int | None):
-        super().__init__((entity_type, name, kind, lo_ms, hi_ms))
+    def __init__(self, entity_type: str, name: str, kind: str, lo_ms: int, hi_ms: int | None,
+                 pages: tuple[int, int] | None = None):
+        super().__init__((entity_type, name, kind, lo_ms, hi_ms, pages))
         self.entity_type, self.name, self.kind = entity_type, name, kind
         self.lo_ms, self.hi_ms = lo_ms, hi_ms
+        # For replays: the first and last saved page of the recorded run.
+        self.pages = pages
 
 
 def slice_range(lo_ms: int, hi_ms: int | None, slices: int) -> list[tuple[int, int | None]]:
@@ -90,10 +93,12 @@ class RecordedArchiveTransport:
     def __init__(self, path: str, req: SliceRequest):
         import pyarrow.dataset as ds
 
-        table = ds.dataset(path, format="parquet").to_table(
-            columns=["page_id", "http_status", "body"],
-            filter=(ds.field("entity_type") == req.entity_type) & (ds.field("name") == req.name)
-            & (ds.field("kind") == req.kind))
+        cond = ((ds.field("entity_type") == req.entity_type) & (ds.field("name") == req.name)
+                & (ds.field("kind") == req.kind))
+        if req.pages is not None:
+            cond = cond & (ds.field("page_id") >= req.pages[0]) & (ds.field("page_id") <= req.pages[1])
+        table = ds.dataset(path, format="parquet").to_table(columns=["page_id", "http_status", "body"],
+                                                            filter=cond)
         rows = sorted(zip(table.column("page_id").to_pylist(), table.column("http_status").to_pylist(),
                           table.column("body").to_pylist()))
         self._answers = iter([(status, body) for _, status, body in rows])
@@ -196,7 +201,12 @@ def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> I
         if done:
             return
         if not times:
-            raise RuntimeError(f"a page of {req.entity_type}/{req.name}/{req.kind} has no record time")
+            # No record on the page has a time to move the cursor to: step one
+            # second on (its records go to the quarantine downstream).
+            boundary = fresh
+            after += 1000
+            page_no += 1
+            continue
         last = max(times)
         next_after = last * 1000 - 1
         if next_after <= after:
@@ -218,8 +228,9 @@ class ArchiveSearchReader(DataSourceReader):
     def partitions(self) -> list[SliceRequest]:
         parts = []
         for r in self.requests:
+            pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
             for lo, hi in slice_range(int(r.get("start_ms") or 0), r.get("end_ms"), self.slices):
-                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi))
+                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
         return parts
 
     def read(self, partition: SliceRequest) -> Iterator[tuple]:
@@ -262,7 +273,8 @@ class ArchiveSearchStreamReader(DataSourceStreamReader):
             lo = max(int(start["ms"]), int(r.get("start_ms") or 0))
             hi = int(end["ms"]) if r.get("end_ms") is None else min(int(end["ms"]), int(r["end_ms"]))
             if hi > lo:
-                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi))
+                pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
+                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
         return parts
 
     def read(self, partition: SliceRequest) -> Iterator[tuple]:

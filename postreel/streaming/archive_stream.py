@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postreel.operators import pages as G
+from postreel.plans.archive_jobs import recorded_requests
 from postreel.session import run_folder
 from postreel.sources import tables
 
@@ -227,12 +228,7 @@ def run_live_archive_stream(spark: SparkSession, requests: list[dict], paths: Ar
 def live_archive_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Stream every request chain of the saved responses through the live
     source (replaying them in place of the service); return the records."""
-    # One row per request chain: the source's partition plan, bounded by the
-    # number of requests, not by the volume of records.
-    chains = (tables.search_pages(spark, base).select(*G.STREAM_KEY).distinct()
-              .orderBy(*G.STREAM_KEY).collect())
-    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
-                for c in chains]
+    requests = recorded_requests(spark, base)
     paths = ArchiveStreamPaths.under(run_folder(spark, "live-archive-stream"))
     run_live_archive_stream(spark, requests, paths, transport="recorded", retry_pause="0",
                             recorded_path=tables.table_path(base, "search_pages"))

@@ -83,3 +83,19 @@ def test_slice_range_covers_exactly():
     assert parts[0][0] == 0 and parts[-1][1] == 1000
     assert all(a[1] == b[0] for a, b in zip(parts, parts[1:]))
     assert slice_range(5, None, 4) == [(5, None)]
+
+
+def test_page_without_times_moves_on():
+    recs = [{"id": "a", "created_utc": 10}, {"id": "b", "created_utc": 20}]
+
+    class NoTimePage(FakeService):
+        def get(self, req, after_ms):
+            self.calls += 1
+            if self.calls == 1:
+                return 200, json.dumps({"data": [{"id": "t1"}, {"id": "t2", "created_utc": "soon"}]})
+            return super().get(req, after_ms)
+
+    req = [{"entity_type": "subreddit", "name": "c", "kind": "posts", "start_ms": 0, "end_ms": None}]
+    rows = run(NoTimePage(recs), req)
+    assert sorted(r[5] for r in rows) == ["a", "b", "t1", "t2"]
+    assert [r[6] for r in rows if r[5].startswith("t")] == [None, None]

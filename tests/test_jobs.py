@@ -183,9 +183,7 @@ def test_upsert_is_order_free(spark, scratch_dir):
 
 def test_live_stream_windows_and_restart(spark, scratch_dir):
     base = data_dir("sf0.01")
-    chains = tables.search_pages(spark, base).select("entity_type", "name", "kind").distinct().collect()
-    requests = [{"entity_type": c.entity_type, "name": c.name, "kind": c.kind, "start_ms": 0, "end_ms": None}
-                for c in chains]
+    requests = archive_jobs.recorded_requests(spark, base)
     paths = S.ArchiveStreamPaths.under(os.path.join(scratch_dir, "live"))
     opts = {"transport": "recorded", "retry_pause": "0",
             "recorded_path": tables.table_path(base, "search_pages")}
