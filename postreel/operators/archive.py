@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postreel.functions import count_label, created_seconds
-from postreel.operators.ordered import bucket_of, positions, running_max_before
+from postreel.operators.ordered import NULL_BUCKET, bucket_of, positions, running_max_before
 
 ENTITY_TYPES = ("subreddit", "author")
 KINDS = ("posts", "comments")
@@ -247,7 +247,13 @@ def order_by_time(recs: DataFrame, group: Sequence[str] = ("subreddit", "kind"),
     """Dense 1-based ``position`` per group, oldest first; then id, then seq;
     records without a time come last."""
     order = [F.col("created_s").asc_nulls_last(), F.col("id").asc(), F.col("seq").asc()]
-    return positions(recs, list(group), order, bucket_of(F.col("created_s"), bucket_seconds))
+    # Records without a time are ordered by id: spread them over buckets of
+    # the id's first two characters, which keeps the order (code points).
+    id_prefix = (F.ascii(F.col("id")).cast("bigint") * F.lit(1 << 21)
+                 + F.ascii(F.substring(F.col("id"), 2, 1)).cast("bigint"))
+    bucket = F.when(F.col("created_s").isNull(), F.lit(NULL_BUCKET) + F.coalesce(id_prefix, F.lit(0))) \
+        .otherwise(bucket_of(F.col("created_s"), bucket_seconds))
+    return positions(recs, list(group), order, bucket)
 
 
 def late_records(posts_timed: DataFrame, bucket_seconds: int = LATE_BUCKET_SECONDS) -> DataFrame:
