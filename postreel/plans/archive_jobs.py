@@ -210,6 +210,7 @@ def live_archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
     """Replay the saved search responses through the live archive source."""
     requests = recorded_requests(spark, base)
     return live_archive_scan(spark, requests, transport="recorded", retry_pause="0",
+                             tasks=str(spark.sparkContext.defaultParallelism * 2),
                              recorded_path=tables.table_path(base, "search_pages"))
 
 

@@ -20,7 +20,8 @@ how the source is tested without a network.
 
 Options: ``requests`` (JSON list of ``{entity_type, name, kind, start_ms,
 end_ms}``, plus ``first_page`` and ``last_page`` of a recorded run to replay), ``slices`` (per request, default 1), ``transport`` (``http`` or
-``recorded``), ``base_url``, ``recorded_path``, ``max_retries`` (default 10),
+``recorded``), ``tasks`` (slices are dealt into at most this many tasks; 0,
+the default, gives one task per slice), ``base_url``, ``recorded_path``, ``max_retries`` (default 10),
 ``retry_pause`` (seconds per step, default 1.0), ``timeout`` (seconds).
 """
 
@@ -219,22 +220,44 @@ def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> I
         page_no += 1
 
 
+class SliceGroup(InputPartition):
+    """Several slices paged one after the other by one task."""
+
+    def __init__(self, slices: list[SliceRequest]):
+        super().__init__(len(slices))
+        self.slices = slices
+
+
+def group_slices(slices: list[SliceRequest], tasks: int) -> list[SliceGroup]:
+    """Deal slices round-robin into at most ``tasks`` groups (0: one each), so
+    the slices of one large request still land in different tasks."""
+    if tasks <= 0 or tasks >= len(slices):
+        return [SliceGroup([s]) for s in slices]
+    return [SliceGroup(slices[i::tasks]) for i in range(tasks)]
+
+
+def read_group(settings: SourceSettings, group: SliceGroup) -> Iterator[tuple]:
+    for req in group.slices:
+        yield from page_slice(settings, req)
+
+
 class ArchiveSearchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options.get("requests", "[]"))
         self.slices = int(options.get("slices", "1"))
+        self.tasks = int(options.get("tasks", "0"))
         self.settings = SourceSettings(options)
 
-    def partitions(self) -> list[SliceRequest]:
+    def partitions(self) -> list[SliceGroup]:
         parts = []
         for r in self.requests:
             pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
             for lo, hi in slice_range(int(r.get("start_ms") or 0), r.get("end_ms"), self.slices):
                 parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
-        return parts
+        return group_slices(parts, self.tasks)
 
-    def read(self, partition: SliceRequest) -> Iterator[tuple]:
-        return page_slice(self.settings, partition)
+    def read(self, partition: SliceGroup) -> Iterator[tuple]:
+        return read_group(self.settings, partition)
 
 
 class ArchiveSearchStreamReader(DataSourceStreamReader):
@@ -253,6 +276,7 @@ class ArchiveSearchStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options.get("requests", "[]"))
         self.settings = SourceSettings(options)
+        self.tasks = int(options.get("tasks", "0"))
         self.lag_ms = int(options.get("lag_ms", "0"))
         self.until_ms = int(options["until_ms"]) if options.get("until_ms") else None
         starts = [int(r.get("start_ms") or 0) for r in self.requests] or [0]
@@ -267,7 +291,7 @@ class ArchiveSearchStreamReader(DataSourceStreamReader):
             now = min(now, self.until_ms)
         return {"ms": max(now, self.start_ms)}
 
-    def partitions(self, start: dict, end: dict) -> list[SliceRequest]:
+    def partitions(self, start: dict, end: dict) -> list[SliceGroup]:
         parts = []
         for r in self.requests:
             lo = max(int(start["ms"]), int(r.get("start_ms") or 0))
@@ -275,10 +299,10 @@ class ArchiveSearchStreamReader(DataSourceStreamReader):
             if hi > lo:
                 pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
                 parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
-        return parts
+        return group_slices(parts, self.tasks)
 
-    def read(self, partition: SliceRequest) -> Iterator[tuple]:
-        return page_slice(self.settings, partition)
+    def read(self, partition: SliceGroup) -> Iterator[tuple]:
+        return read_group(self.settings, partition)
 
     def commit(self, end: dict) -> None:
         pass

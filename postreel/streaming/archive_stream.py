@@ -231,5 +231,6 @@ def live_archive_stream_query(spark: SparkSession, base: str) -> DataFrame:
     requests = recorded_requests(spark, base)
     paths = ArchiveStreamPaths.under(run_folder(spark, "live-archive-stream"))
     run_live_archive_stream(spark, requests, paths, transport="recorded", retry_pause="0",
+                            tasks=str(spark.sparkContext.defaultParallelism * 2),
                             recorded_path=tables.table_path(base, "search_pages"))
     return spark.read.parquet(paths.sink).select(*G.STREAM_KEY, "id", "created_s")

@@ -99,3 +99,15 @@ def test_page_without_times_moves_on():
     rows = run(NoTimePage(recs), req)
     assert sorted(r[5] for r in rows) == ["a", "b", "t1", "t2"]
     assert [r[6] for r in rows if r[5].startswith("t")] == [None, None]
+
+
+def test_grouped_slices_give_the_same_records():
+    recs = made_up_records()
+    reqs = [{"entity_type": "subreddit", "name": "c", "kind": "posts", "start_ms": 100_000, "end_ms": 131_000}]
+    one_each = sorted(r[5] for r in run(FakeService(recs), reqs, slices=5))
+    reader = ArchiveSearchReader({"requests": json.dumps(reqs), "slices": "5", "tasks": "2", "retry_pause": "0"})
+    reader.settings.open = lambda req: FakeService(recs)
+    parts = reader.partitions()
+    assert len(parts) == 2
+    grouped = sorted(r[5] for p in parts for r in reader.read(p))
+    assert grouped == one_each
