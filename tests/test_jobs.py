@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import json
 import os
 import time
 
@@ -197,3 +199,20 @@ def test_live_stream_windows_and_restart(spark, scratch_dir):
     assert_same("live_stream", got, want)
     commits = [f for f in os.listdir(os.path.join(paths.checkpoint, "commits")) if f.isdigit()]
     assert len(commits) == 3
+
+
+def test_archive_files_list_records_oldest_first(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    folder = os.path.join(scratch_dir, "export")
+    archive_jobs.export_archive(spark, tables.posts(spark, base), tables.comments(spark, base),
+                                tables.entities(spark, base), folder)
+    checked = 0
+    for f in glob.glob(os.path.join(folder, "archive", "*", "*", "*", "part-*")):
+        times = []
+        with open(f, encoding="utf-8") as fh:
+            for line in fh:
+                if line.strip():
+                    times.append(int(float(json.loads(line)["created_utc"])))
+        assert times == sorted(times), f
+        checked += 1
+    assert checked > 0
