@@ -217,15 +217,25 @@ def live_archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
 # --- export job ------------------------------------------------------------
 
 def _whole_records(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Entity records carrying the whole source record as JSON text."""
+    """Entity records carrying the whole source row as a struct (``_post`` or
+    ``_comment``); ``with_record_text`` turns it into JSON once the rows to
+    export are known, so unrequested records are never serialised."""
+    post_row = F.struct(*posts.columns)
+    comment_row = F.struct(*comments.columns)
+    p = posts.select(F.lit("posts").alias("kind"), "seq", "id", "subreddit", "author",
+                     created_seconds("created_utc").alias("created_s"),
+                     post_row.alias("_post"), F.lit(None).cast(comments.schema).alias("_comment"))
+    c = comments.select(F.lit("comments").alias("kind"), "seq", "id", "subreddit", "author",
+                        created_seconds("created_utc").alias("created_s"),
+                        F.lit(None).cast(posts.schema).alias("_post"), comment_row.alias("_comment"))
+    return A.entity_records(p.unionByName(c))
+
+
+def with_record_text(df: DataFrame) -> DataFrame:
+    """Replace the carried source row by its JSON text ``record``, null fields kept."""
     keep_nulls = {"ignoreNullFields": "false"}
-
-    def one(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), "seq", "id", "subreddit", "author",
-                         created_seconds("created_utc").alias("created_s"),
-                         F.to_json(F.struct(*df.columns), keep_nulls).alias("record"))
-
-    return A.entity_records(one(posts, "posts").unionByName(one(comments, "comments")))
+    text = F.coalesce(F.to_json("_post", keep_nulls), F.to_json("_comment", keep_nulls))
+    return df.withColumn("record", text).drop("_post", "_comment")
 
 
 @dataclass
@@ -263,13 +273,14 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
         return spark.read.parquet(path)
 
     ent = _whole_records(posts, comments)
-    validated = save(A.validate_entities(requests, ent.drop("record")), "requests")
+    validated = save(A.validate_entities(requests, ent.drop("_post", "_comment")), "requests")
     save(validated.filter(F.col("status") != A.STATUS_OK), "rejected")
     bounds = A.entity_time_bounds(validated).select("request_id", *A.ENTITY_KEY, "start_ms", "end_ms")
     matched = A.filter_entity(bounds, ent)
-    save(matched.filter(F.col("created_s").isNull())
+    save(with_record_text(matched.filter(F.col("created_s").isNull()))
          .select("request_id", *A.ENTITY_KEY, "kind", "seq", "record"), "quarantine")
-    rows = matched.filter(A.in_time_range(F.col("created_s"), F.col("start_ms"), F.col("end_ms")))
+    rows = with_record_text(matched.filter(A.in_time_range(F.col("created_s"), F.col("start_ms"),
+                                                           F.col("end_ms"))))
     exported = save(rows.select("request_id", *A.ENTITY_KEY, "kind", "seq", "id", "created_s", "record"),
                     "exported")
     # One file record per (entity, kind, seq): overlapping requests of one
