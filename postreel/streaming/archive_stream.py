@@ -127,6 +127,10 @@ def run_archive_stream(spark: SparkSession, pages: DataFrame, paths: ArchiveStre
     ``pages`` is a streaming DataFrame of search responses; call this with a
     new one for each run (a streaming source is started once per query).
     """
+    # Per-batch figures, reported in each micro-batch's progress event.
+    pages = pages.observe("ingest_batch", F.count(F.lit(1)).alias("pages"),
+                          F.count_if(F.col("http_status") != 200).alias("failed_status"),
+                          F.max("page_id").alias("last_page_id"))
     records = (first_occurrences(pages).writeStream
                .outputMode("update")
                .foreachBatch(ingest_batch(spark, paths))
