@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postreel.functions import (
-    created_seconds, safe_name, song_cdn_url, song_id_by_path, song_id_strict,
+    safe_name, song_cdn_url, song_id_by_path, song_id_strict,
     unify_domain, url_basename, video_url,
 )
 
@@ -173,8 +173,3 @@ def shared_songs(posts: DataFrame, flairs: Sequence[str] = DEFAULT_FLAIRS) -> Da
     return (per_post.groupBy("song_id")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.min("first_seq").alias("first_seq"))
             .filter(F.col("n_posts") >= 2))
-
-
-def with_created(df: DataFrame) -> DataFrame:
-    """Add ``created_s`` parsed leniently from ``created_utc`` text."""
-    return df.withColumn("created_s", created_seconds("created_utc"))

@@ -22,7 +22,7 @@ from postreel.operators import store as S
 from postreel.operators.fetch import fetch_targets
 from postreel.operators.keys import spread_null_key
 from postreel.sources.media_store import list_store
-from postreel.session import run_folder, save_table
+from postreel.session import save_table
 
 # The harvest needs only these post columns; the scan reads nothing else.
 PLAN_COLUMNS = ("seq", "id", "title", "url", "domain", "link_flair_text", "is_video", "secure_media")
@@ -234,8 +234,3 @@ def _write_url_reports(spark: SparkSession, out: DataFrame, job: str, order: str
     R.outcome_summary(out, job).write.mode("errorifexists").json(os.path.join(output_dir, "summary"))
     R.write_report(R.url_report(out, job, order, id_col), os.path.join(output_dir, "report"))
     return out
-
-
-def new_store(spark: SparkSession) -> str:
-    """A fresh store folder for one run under the shared root."""
-    return os.path.join(run_folder(spark, "store"), "media")
