@@ -216,3 +216,18 @@ def test_archive_files_list_records_oldest_first(spark, scratch_dir):
         assert times == sorted(times), f
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("name", ["order_by_time", "late_records"])
+def test_ordered_windows_are_bucketed(spark, name):
+    """No window partition spans a whole community: every window is keyed by a
+    time bucket as well, and the per-bucket carry is the only community-wide
+    window (one row per bucket)."""
+    df = getattr(archive_jobs, f"{name}_query")(spark, data_dir("sf0.001"))
+    plan = _physical(df)
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    partition_specs = [w.split("], [")[1] for w in windows]
+    assert len(windows) == 2
+    # The row-level window is keyed by the bucket; the carry window (one row
+    # per bucket) is keyed by the community only.
+    assert sum("_bucket" in spec for spec in partition_specs) == 1
