@@ -231,3 +231,19 @@ def test_ordered_windows_are_bucketed(spark, name):
     # The row-level window is keyed by the bucket; the carry window (one row
     # per bucket) is keyed by the community only.
     assert sum("_bucket" in spec for spec in partition_specs) == 1
+
+
+def test_export_from_service_writes_what_the_source_pages(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    requests = archive_jobs.recorded_requests(spark, base)
+    folder = os.path.join(scratch_dir, "live-export")
+    exported = archive_jobs.export_from_service(
+        spark, requests, folder, transport="recorded", retry_pause="0",
+        recorded_path=tables.table_path(base, "search_pages"))
+    cols = ["entity_type", "name", "kind", "id", "created_s"]
+    want = spark_rows(archive_jobs.live_archive_scan_query(spark, base).select(*cols), cols)
+    assert_same("export_from_service", spark_rows(exported.select(*cols), cols), want)
+    archive = read_archive(spark, os.path.join(folder, "archive"))
+    assert archive.count() == len(want)
+    ids = {json.loads(r.record)["id"] for r in archive.select("record").collect()}
+    assert ids == {w[3] for w in want}
