@@ -3,6 +3,8 @@ planned target can reuse."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,26 +54,47 @@ def mark_existing_by_path(plan: DataFrame, present: DataFrame, force: bool = Fal
             .drop("_path_key", "_stored"))
 
 
-def mark_existing_by_stem(plan: DataFrame, present: DataFrame, force: bool = False) -> DataFrame:
-    """Add ``stem_path``: for generic rows, a stored ``others/<safe id>.*`` file."""
+def mark_existing_by_stem(plan: DataFrame, present: DataFrame, force: bool = False,
+                          index: DataFrame | None = None) -> DataFrame:
+    """Add ``stem_path``: for generic rows, a stored ``others/<safe id>.*`` file.
+
+    ``index`` is ``stem_index(present)`` when the caller has it saved already.
+    """
     if force:
         return plan.withColumn("stem_path", F.lit(None).cast("string"))
-    index = stem_index(present)
+    index = stem_index(present) if index is None else index
     key = spread_null_key(F.when(F.col("route") == "generic", safe_name("id")), F.col("seq"))
     return (plan.withColumn("_stem_key", key)
             .join(index, F.col("_stem_key") == F.col("stem_key"), "left")
             .drop("_stem_key", "stem_key"))
 
 
-def attach_reuse(plan: DataFrame, listing: DataFrame, force: bool = False) -> DataFrame:
+@dataclass
+class StoreLookup:
+    """The present files and their stem index, computed once for many plans."""
+
+    present: DataFrame
+    index: DataFrame
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> "StoreLookup":
+        present = present_files(listing)
+        return cls(present, stem_index(present))
+
+
+def attach_reuse(plan: DataFrame, listing: DataFrame | StoreLookup, force: bool = False) -> DataFrame:
     """Add ``reused`` and ``reused_path`` to a fetch plan.
 
     A non-skipped row is reused when a stem match (generic route) or the exact
     target is present; the stem match wins. The stem lookup runs first, as
-    the harvest checks it before the exact path.
+    the harvest checks it before the exact path. ``listing`` is the store
+    listing, or a ``StoreLookup`` saved beforehand (a stream plans every
+    micro-batch against the same lookup).
     """
-    present = present_files(listing)
-    marked = mark_existing_by_path(mark_existing_by_stem(plan, present, force), present, force)
+    lookup = listing if isinstance(listing, StoreLookup) else StoreLookup.of(listing)
+    present = lookup.present
+    marked = mark_existing_by_path(mark_existing_by_stem(plan, present, force, lookup.index),
+                                   present, force)
     live = F.col("candidate") & F.col("skip_reason").isNull()
     found = F.coalesce(F.col("stem_path"),
                        F.when(F.col("path_exists"), F.col("target_path")))

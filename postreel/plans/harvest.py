@@ -55,7 +55,7 @@ def first_n(plan: DataFrame, n: int | None) -> DataFrame:
     return plan.filter(F.col("seq") <= F.lit(cut))
 
 
-def plan_posts(posts: DataFrame, listing: DataFrame, flairs: Sequence[str] = P.DEFAULT_FLAIRS,
+def plan_posts(posts: DataFrame, listing: DataFrame | S.StoreLookup, flairs: Sequence[str] = P.DEFAULT_FLAIRS,
                force: bool = False, keep_all: bool = False, max_items: int | None = None) -> DataFrame:
     """Posts -> fetch plan with reuse; see ``operators.posts.plan_candidates``."""
     cols = [c for c in PLAN_COLUMNS if c in posts.columns]

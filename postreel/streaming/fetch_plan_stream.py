@@ -13,21 +13,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postreel.operators import store as S
 from postreel.plans import harvest as H
-from postreel.session import run_folder
+from postreel.session import run_folder, save_table
 from postreel.sources import tables
 
 PLAN_OUTPUT = ["seq", "route", "fetch_url", "target_path", "reused"]
 
 
-def plan_stream(posts: DataFrame, listing: DataFrame) -> DataFrame:
-    """The fetch plan of a stream of posts against a fixed store listing."""
-    return H.plan_posts(posts, listing).select(*PLAN_OUTPUT)
+def plan_stream(posts: DataFrame, lookup: S.StoreLookup) -> DataFrame:
+    """The fetch plan of a stream of posts against a fixed store lookup."""
+    return H.plan_posts(posts, lookup).select(*PLAN_OUTPUT)
+
+
+def saved_lookup(spark: SparkSession, listing: DataFrame) -> S.StoreLookup:
+    """Present files and stem index of a listing, saved once: the static side
+    of a stream-static join is evaluated again for every micro-batch."""
+    lookup = S.StoreLookup.of(listing)
+    return S.StoreLookup(save_table(spark, lookup.present, "store-present"),
+                         save_table(spark, lookup.index, "store-stems"))
 
 
 def run_plan_stream(posts: DataFrame, listing: DataFrame, sink: str, checkpoint: str) -> None:
     """Plan every post available now, append to ``sink``, then stop."""
-    query = (plan_stream(posts, listing).writeStream
+    lookup = saved_lookup(posts.sparkSession, listing)
+    query = (plan_stream(posts, lookup).writeStream
              .format("parquet")
              .option("path", sink)
              .option("checkpointLocation", checkpoint)
