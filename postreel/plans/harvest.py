@@ -29,16 +29,16 @@ PLAN_COLUMNS = ("seq", "id", "title", "url", "domain", "link_flair_text", "is_vi
 
 
 def store_listing(spark: SparkSession, known: DataFrame | None, store_root: str | None) -> DataFrame:
-    """Files already present: a known listing plus what the store holds now."""
+    """Files already present: a known listing plus what the store holds now,
+    one row per path (the larger length when both list it)."""
     parts = []
     if known is not None:
         parts.append(known.select("path", "length"))
     if store_root is not None:
         parts.append(list_store(spark, store_root).select("path", "length"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if len(parts) == 1:
+        return parts[0]
+    return parts[0].unionByName(parts[1]).groupBy("path").agg(F.max("length").alias("length"))
 
 
 def first_n(plan: DataFrame, n: int | None) -> DataFrame:

@@ -247,3 +247,19 @@ def test_export_from_service_writes_what_the_source_pages(spark, scratch_dir):
     assert archive.count() == len(want)
     ids = {json.loads(r.record)["id"] for r in archive.select("record").collect()}
     assert ids == {w[3] for w in want}
+
+
+def test_a_store_listed_twice_does_not_repeat_rows(spark, scratch_dir):
+    from postreel.plans import harvest as H
+
+    base = data_dir("sf0.001")
+    posts, listing = tables.posts(spark, base), tables.media_files(spark, base)
+    store = os.path.join(scratch_dir, "media")
+    for path in [r.path for r in listing.filter("length > 0").limit(20).collect()]:
+        full = os.path.join(store, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as fh:
+            fh.write(b"x")
+    twice = H.plan_posts(posts, H.store_listing(spark, listing, store))
+    once = H.plan_posts(posts, listing)
+    assert twice.count() == once.count() == twice.select("seq").distinct().count()
