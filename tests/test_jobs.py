@@ -263,3 +263,15 @@ def test_a_store_listed_twice_does_not_repeat_rows(spark, scratch_dir):
     twice = H.plan_posts(posts, H.store_listing(spark, listing, store))
     once = H.plan_posts(posts, listing)
     assert twice.count() == once.count() == twice.select("seq").distinct().count()
+
+
+def test_harvest_limit_leaves_later_rows_without_outcome(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    posts, listing = tables.posts(spark, base), tables.media_files(spark, base)
+    transport = RecordedTransport(tables.http_responses(spark, base))
+    run = harvest.harvest_posts(spark, posts, listing, transport, os.path.join(scratch_dir, "media"),
+                                max_items=50, output_dir=os.path.join(scratch_dir, "run"))
+    first_50 = [r.seq for r in harvest_jobs.first_n_candidates(spark, base, 50).orderBy("seq").collect()]
+    attempted = sorted(r.seq for r in run.manifest.filter("download_status IS NOT NULL").collect())
+    assert attempted == first_50
+    assert run.outcomes.count() <= 50
