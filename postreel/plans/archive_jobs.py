@@ -136,8 +136,12 @@ def _parsed_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unpack_pages_query(spark: SparkSession, base: str) -> DataFrame:
-    """One row per record of every usable search response."""
-    return G.unpack_pages(_parsed_pages(spark, base)).select("page_id", "pos", "id", "created_s")
+    """One row per record of every usable search response; the failed
+    attempts are reported with their status and error under a new folder."""
+    parsed = _parsed_pages(spark, base)
+    G.failed_pages(parsed).write.mode("errorifexists").parquet(
+        os.path.join(run_folder(spark, "unpack-pages"), "failed_pages"))
+    return G.unpack_pages(parsed).select("page_id", "pos", "id", "created_s")
 
 
 def failed_pages_query(spark: SparkSession, base: str) -> DataFrame:
@@ -155,9 +159,12 @@ def archive_scan(parsed: DataFrame) -> DataFrame:
 
 
 def archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
-    """Each request's records once, without loss or repeats at page breaks."""
-    return archive_scan(_parsed_pages(spark, base)).select(
-        *G.STREAM_KEY, "id", "created_s", "page_id")
+    """Each request's records once, without loss or repeats at page breaks;
+    records without a time go to a quarantine under a new folder."""
+    parsed = _parsed_pages(spark, base)
+    G.quarantined_records(G.unpack_pages(parsed)).write.mode("errorifexists").parquet(
+        os.path.join(run_folder(spark, "archive-scan"), "quarantine"))
+    return archive_scan(parsed).select(*G.STREAM_KEY, "id", "created_s", "page_id")
 
 
 def retry_budget_check_query(spark: SparkSession, base: str) -> DataFrame:
