@@ -44,11 +44,12 @@ def made_up_records():
     return [{"id": f"r{i}", "created_utc": s} for i, s in enumerate(secs)]
 
 
+@pytest.mark.parametrize("page", [2, 3, 5, 100])
 @pytest.mark.parametrize("slices", [1, 2, 4, 7])
-def test_every_record_once_whatever_the_slicing(slices):
+def test_every_record_once_whatever_the_slicing(slices, page):
     recs = made_up_records()
     req = [{"entity_type": "subreddit", "name": "c", "kind": "posts", "start_ms": 100_000, "end_ms": 131_000}]
-    rows = run(FakeService(recs), req, slices)
+    rows = run(FakeService(recs, page=page), req, slices)
     assert sorted(r[5] for r in rows) == sorted(r["id"] for r in recs)
 
 
