@@ -57,9 +57,13 @@ def first_n(plan: DataFrame, n: int | None) -> DataFrame:
 
 def plan_posts(posts: DataFrame, listing: DataFrame | S.StoreLookup, flairs: Sequence[str] = P.DEFAULT_FLAIRS,
                force: bool = False, keep_all: bool = False, max_items: int | None = None) -> DataFrame:
-    """Posts -> fetch plan with reuse; see ``operators.posts.plan_candidates``."""
+    """Posts -> fetch plan with reuse; see ``operators.posts.plan_candidates``.
+
+    Only the columns planning needs are carried (not post bodies), so the
+    store lookups shuffle narrow rows.
+    """
     cols = [c for c in PLAN_COLUMNS if c in posts.columns]
-    planned = P.plan_candidates(posts.select(*cols) if not keep_all else posts, flairs, keep_all)
+    planned = P.plan_candidates(posts.select(*cols), flairs, keep_all)
     if max_items is not None and max_items > 0:
         limited = first_n(planned.filter("candidate"), max_items).select("seq").withColumn("_in", F.lit(True))
         planned = (planned.join(limited, "seq", "left")
@@ -108,7 +112,8 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
     """Posts -> media files and a manifest of every flair post.
 
     The manifest keeps all post columns and adds ``domain_unified``,
-    ``download_path``, ``download_status`` (and ``reused``). When
+    ``download_path``, ``download_status`` (and ``reused``); planning and
+    fetching carry only the narrow plan columns. When
     ``output_dir`` is given, the manifest is written there as JSON lines with
     null fields kept, next to the status breakdown and the summary.
     """
@@ -119,9 +124,11 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
     outcomes = fetch_targets(spark, fetch_requests(plan), transport, store_root,
                              os.path.join(output_dir, "outcomes") if output_dir else None)
     needs = F.col("candidate") & F.col("skip_reason").isNull() & ~F.coalesce(F.col("reused"), F.lit(False))
-    manifest = R.label_manifest(join_outcomes(plan.withColumn("_needs", needs), outcomes, "_needs"))
-    manifest = manifest.drop("_needs", "ok", "candidate", "route", "target_path", "skip_reason",
-                             "fetch_url", "reused_path")
+    labels = (R.label_manifest(join_outcomes(plan.withColumn("_needs", needs), outcomes, "_needs"))
+              .select("seq", "domain_unified", "download_path", "download_status", "reused"))
+    # Every flair post has exactly one plan row (seq is unique): join the
+    # whole posts back once, at the end.
+    manifest = flair_posts.join(labels, "seq")
     if output_dir:
         saved = os.path.join(output_dir, "manifest_table")
         manifest.write.mode("errorifexists").parquet(saved)

@@ -275,3 +275,17 @@ def test_harvest_limit_leaves_later_rows_without_outcome(spark, scratch_dir):
     attempted = sorted(r.seq for r in run.manifest.filter("download_status IS NOT NULL").collect())
     assert attempted == first_50
     assert run.outcomes.count() <= 50
+
+
+def test_manifest_json_keeps_every_post_column_and_nulls(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    posts = tables.posts(spark, base)
+    run_dir = os.path.join(scratch_dir, "run")
+    harvest.harvest_posts(spark, posts, tables.media_files(spark, base),
+                          RecordedTransport(tables.http_responses(spark, base)),
+                          os.path.join(scratch_dir, "media"), output_dir=run_dir)
+    lines = [json.loads(line) for f in glob.glob(os.path.join(run_dir, "manifest", "part-*"))
+             for line in open(f, encoding="utf-8")]
+    wanted = set(posts.columns) | {"domain_unified", "download_path", "download_status", "reused"}
+    assert lines and all(set(row) == wanted for row in lines)
+    assert any(row["download_status"] is None for row in lines)
