@@ -6,9 +6,11 @@ record id) keeps each record's first occurrence (smallest page, then
 position) in the state store, so a repeat at a page break, in the same
 micro-batch or a later one, never wins over the first. In update mode every
 micro-batch hands over only the keys it touched, with their first
-occurrence; a key is new when that occurrence lies after the stream's
-high-water page of earlier batches. The work per micro-batch is therefore
-proportional to the batch, not to the archive.
+occurrence and the first and last micro-batch time that saw them; a key is
+new when both times are this batch's. (Should two micro-batches share a
+timestamp, the batch falls back to the stream's high-water page of earlier
+batches.) The work per micro-batch is therefore proportional to the batch,
+not to the archive.
 
 Exactly once: a micro-batch writes only its own partitions (``batch_id=<n>``
 of the archive and of the progress table, dynamic overwrite) and reads only
@@ -85,9 +87,13 @@ def first_occurrences(pages: DataFrame) -> DataFrame:
     last page it was seen on."""
     unpacked = G.unpack_pages(G.parse_pages(pages))
     first = F.min_by(F.struct("page_id", "pos", "created_s"), F.struct("page_id", "pos"))
+    # In a streaming query current_timestamp() is the micro-batch's own
+    # timestamp, kept in the offset log, so it is the same on a replay.
     return (unpacked.filter(F.col("created_s").isNotNull() & F.col("id").isNotNull())
-            .groupBy(*KEY).agg(first.alias("_f"), F.max("page_id").alias("last_page"))
-            .select(*KEY, "_f.created_s", "_f.page_id", "_f.pos", "last_page"))
+            .withColumn("_batch_time", F.current_timestamp())
+            .groupBy(*KEY).agg(first.alias("_f"), F.max("page_id").alias("last_page"),
+                               F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
+            .select(*KEY, "_f.created_s", "_f.page_id", "_f.pos", "last_page", "first_seen", "last_seen"))
 
 
 def ingest_batch(spark: SparkSession, paths: ArchiveStreamPaths):
@@ -99,9 +105,18 @@ def ingest_batch(spark: SparkSession, paths: ArchiveStreamPaths):
         _write_partition(batch, paths.touched, batch_id)
         touched = spark.read.parquet(paths.touched).filter(F.col("batch_id") == batch_id).drop("batch_id")
         before = _last_snapshot(spark, paths.progress, batch_id)
-        if before is None:
-            new = touched
+        this_time = touched.agg(F.max("last_seen")).first()[0]
+        times = os.path.join(os.path.dirname(paths.touched), "batch_times")
+        previous = _last_snapshot(spark, times, batch_id)
+        prev_time = None if previous is None else previous.agg(F.max("batch_time")).first()[0]
+        if this_time is not None:
+            _write_partition(spark.createDataFrame([(this_time,)], "batch_time timestamp"), times, batch_id)
+        if before is None or prev_time is None or this_time is None or this_time > prev_time:
+            # A key is new when this micro-batch is the first that saw it.
+            new = touched.filter(F.col("first_seen") == F.col("last_seen"))
         else:
+            # Two micro-batches share a timestamp: tell new keys by the
+            # stream's high-water page of earlier batches instead.
             mark = before.select(*G.STREAM_KEY, F.col("last_page").alias("_hw"))
             new = (touched.join(mark, G.STREAM_KEY, "left")
                    .filter(F.col("_hw").isNull() | (F.col("page_id") > F.col("_hw"))).drop("_hw"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -289,3 +290,23 @@ def test_manifest_json_keeps_every_post_column_and_nulls(spark, scratch_dir):
     wanted = set(posts.columns) | {"domain_unified", "download_path", "download_status", "reused"}
     assert lines and all(set(row) == wanted for row in lines)
     assert any(row["download_status"] is None for row in lines)
+
+
+def test_archive_stream_keeps_each_record_once_when_pages_arrive_out_of_order(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    parts = split_table(os.path.join(base, "search_pages.parquet"), os.path.join(scratch_dir, "all"), "page_id", 4)
+    incoming = os.path.join(scratch_dir, "incoming")
+    paths = S.ArchiveStreamPaths.under(os.path.join(scratch_dir, "run"))
+    os.makedirs(incoming)
+    for f in reversed(parts):  # newest pages first: copies get new modification times
+        shutil.copyfile(f, os.path.join(incoming, os.path.basename(f)))
+        time.sleep(0.05)
+    S.run_archive_stream(spark, spark.readStream.schema(schemas.SEARCH_PAGES)
+                         .option("maxFilesPerTrigger", "1").parquet(incoming), paths)
+    keys = ["entity_type", "name", "kind", "id"]
+    got = spark_rows(S.read_sink(spark, paths).select(*keys), keys)
+    want = spark_rows(archive_jobs.archive_scan_query(spark, base).select(*keys), keys)
+    assert got == want
+    batches = spark.read.parquet(paths.sink).select("batch_id", "page_id").collect()
+    first_batch_pages = [r.page_id for r in batches if r.batch_id == 0]
+    assert first_batch_pages and min(first_batch_pages) > max(r.page_id for r in batches if r.batch_id == 3)
