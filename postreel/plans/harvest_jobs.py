@@ -175,10 +175,11 @@ def route_counts(spark: SparkSession, base: str) -> DataFrame:
 def first_n_candidates(spark: SparkSession, base: str, n: int | None = DEFAULT_MAX_ITEMS) -> DataFrame:
     """The first ``n`` planned candidates in file order, with their position.
 
-    The top-``n`` is taken per partition and merged, so no task holds more
-    than ``n`` rows; the position is numbered on those ``n`` rows only.
+    The plan has one row per candidate, so the candidates' ``seq`` suffice (no
+    store lookup). The top-``n`` is taken per partition and merged, so no task
+    holds more than ``n`` rows; the position is numbered on those rows only.
     """
-    plan = _plan(spark, base).select("seq")
+    plan = _candidates(spark, base).select("seq")
     if n is not None and n > 0:
         plan = plan.orderBy("seq").limit(n)
     return plan.select("seq", F.row_number().over(Window.orderBy("seq")).alias("position"))
