@@ -39,8 +39,7 @@ def _listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, base: str) -> DataFrame:
-    cols = [c for c in H.PLAN_COLUMNS]
-    return P.plan_candidates(_posts(spark, base).select(*cols))
+    return P.plan_candidates(_posts(spark, base).select(*H.PLAN_COLUMNS))
 
 
 def _plan(spark: SparkSession, base: str) -> DataFrame:
