@@ -236,7 +236,11 @@ def run_live_archive_stream(spark: SparkSession, requests: list[dict], paths: Ar
     reader = spark.readStream.format(ArchiveSearchSource.name()).option("requests", json.dumps(requests))
     for key, value in options.items():
         reader = reader.option(key, value)
-    query = (reader.load().writeStream
+    # Per-batch figures, reported in each micro-batch's progress event.
+    records = reader.load().observe("live_batch", F.count(F.lit(1)).alias("records"),
+                                    F.count_if(F.col("created_s").isNull()).alias("untimed"),
+                                    F.max("created_s").alias("latest_s"))
+    query = (records.writeStream
              .foreachBatch(ingest_records_batch(spark, paths))
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True)
