@@ -18,11 +18,18 @@ The transport is pluggable. ``http`` asks the service at ``base_url``
 responses (a table shaped like ``search_pages``) in receive order, which is
 how the source is tested without a network.
 
-Options: ``requests`` (JSON list of ``{entity_type, name, kind, start_ms,
-end_ms}``, plus ``first_page`` and ``last_page`` of a recorded run to replay), ``slices`` (per request, default 1), ``transport`` (``http`` or
-``recorded``), ``tasks`` (slices are dealt into at most this many tasks; 0,
-the default, gives one task per slice), ``base_url``, ``recorded_path``, ``max_retries`` (default 10),
-``retry_pause`` (seconds per step, default 1.0), ``timeout`` (seconds).
+Options:
+
+* ``requests``: JSON list of ``{entity_type, name, kind, start_ms, end_ms}``,
+  plus ``first_page`` and ``last_page`` of a recorded run to replay;
+* ``slices``: time slices per request (default 1);
+* ``tasks``: slices are dealt into at most this many tasks (0, the default,
+  gives one task per slice);
+* ``transport``: ``http`` or ``recorded``, with ``base_url`` or
+  ``recorded_path``;
+* ``max_retries`` (default 10), ``retry_pause`` (seconds per step, default
+  1.0), ``timeout`` (seconds);
+* as a stream: ``start_ms``, ``lag_ms`` (default 0) and ``until_ms``.
 """
 
 from __future__ import annotations
