@@ -44,15 +44,15 @@ def store_listing(spark: SparkSession, known: DataFrame | None, store_root: str
 def first_n(plan: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` rows by ``seq``; ``None``, 0 or negative means all.
 
-    Skipped and reused rows use up the limit. The cut is the ``n``-th smallest
-    seq, found with a top-n (bounded by ``n``), then applied as a filter.
+    Skipped and reused rows use up the limit. The ``n`` smallest ``seq`` come
+    from a top-n (at most ``n`` rows per task, merged), and the plan keeps
+    them through a semi-join, so ``seq`` may be any orderable value (a number,
+    or the file-order struct of a JSON-lines export).
     """
     if n is None or n <= 0:
         return plan
-    cut = plan.select("seq").orderBy("seq").limit(n).agg(F.max("seq").alias("m")).first()["m"]
-    if cut is None:
-        return plan.limit(0)
-    return plan.filter(F.col("seq") <= F.lit(cut))
+    keep = plan.select("seq").orderBy("seq").limit(n)
+    return plan.join(keep, "seq", "left_semi")
 
 
 def plan_posts(posts: DataFrame, listing: DataFrame | S.StoreLookup, flairs: Sequence[str] = P.DEFAULT_FLAIRS,

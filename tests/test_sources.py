@@ -54,3 +54,26 @@ def test_store_listing(spark, scratch_dir):
     listed = {r.path: r.length for r in list_store(spark, store).collect()}
     assert listed == {"suno/a.mp3": 10, "others/p1.m4a": 5}
     assert list_store(spark, os.path.join(scratch_dir, "missing")).count() == 0
+
+
+def test_harvest_of_a_json_lines_export_with_a_limit(spark, scratch_dir):
+    from postreel.operators.fetch import RecordedTransport
+
+    # Made-up export lines; seq is then the file-order struct, not a number.
+    path = os.path.join(scratch_dir, "posts.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        for i in range(30):
+            fh.write(json.dumps({"id": f"p{i}", "created_utc": 1700000000 + i, "domain": "suno.com",
+                                 "url": f"https://suno.com/song/0f5c3a9e-1b2c-4d5e-8f90-a1b2c3d4e5f{i % 10}",
+                                 "link_flair_text": "Song", "title": f"t{i}"}) + "\n")
+    posts = read_records(spark, path)
+    answers = spark.createDataFrame([], "response_id bigint, url string, http_status int, content_type string, "
+                                        "n_bytes bigint, attempted_at timestamp")
+    listing = spark.createDataFrame([], "path string, length bigint, modified_at timestamp")
+    run = H.harvest_posts(spark, posts, listing, RecordedTransport(answers), os.path.join(scratch_dir, "m1"),
+                          max_items=10, output_dir=os.path.join(scratch_dir, "r1"))
+    attempted = run.manifest.filter("download_status IS NOT NULL").select("id").collect()
+    assert sorted(r.id for r in attempted) == sorted(f"p{i}" for i in range(10))
+    out = H.harvest_url_column(spark, posts, listing, RecordedTransport(answers), os.path.join(scratch_dir, "m2"),
+                               max_items=5, output_dir=os.path.join(scratch_dir, "r2"))
+    assert sorted(r.id for r in out.collect()) == [f"p{i}" for i in range(5)]
