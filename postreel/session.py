@@ -98,6 +98,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = run_folder(spark, "pyfiles")
+    if "://" in folder:
+        # A shared root given as a URI (HDFS, object store) is not a file
+        # system path: build the archive next to the driver instead;
+        # addPyFile copies it to every executor.
+        folder = tempfile.mkdtemp(prefix="postreel-pyfiles-")
     target = os.path.join(folder, "postreel.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
