@@ -22,7 +22,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postreel.session import ship_package
@@ -122,7 +122,7 @@ RESULT = pa.schema([
     ("items", pa.list_(pa.string()))])
 
 
-def _text_copy() -> F.Column:
+def _text_copy() -> Column:
     return F.xxhash64("text")
 
 

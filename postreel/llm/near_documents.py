@@ -12,12 +12,13 @@ Jaccard similarity of at least 0.8.
    that is the similarity of the sets; with ``counted`` a shingle weighs as
    often as it occurs.
 3. Bands of four components give the buckets in which texts meet.
-4. Each bucket first compares its members with one head, the member that
-   meets most texts over all buckets. The links found join texts to groups;
-   what a bucket then still holds outside its largest group is compared with
-   all members of other groups. So a bucket of n copies costs n comparisons,
-   and no link between groups is lost.
-5. Candidates are verified on their whole shingle sets.
+4. Each bucket compares its members with one head, the member that meets most
+   texts over all buckets: n copies cost n comparisons.
+5. Members that stay outside their head's group can still be linked to other
+   members. Such a pair must have more than half of one text's differences
+   from the head in common, so it meets in one of that text's rarest
+   differences. Only pairs that do are compared, which loses no link.
+6. Candidates are verified on their whole shingle sets.
 
 Defined results: words are runs of digits, letters and characters beyond
 ASCII, with A-Z folded; a text of one to four words is one shingle; a text
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postreel.llm.components import connected_components
@@ -41,6 +42,7 @@ from postreel.session import save_table, ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
+TOLERANCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 BANDS, ROWS = 24, 4
 
 
@@ -128,16 +130,64 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("node"), sets], ["node", "shingles"])
 
 
+def _similar(common: Column, left: Column, right: Column) -> Column:
+    return common >= SIMILARITY * (left + right - common)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
     return pairs.join(left, "a").join(right, "b").where(
-        common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
-
-
-def _ordered(a: str, b: str) -> list[F.Column]:
+        _similar(F.size(F.array_intersect("left", "right")), F.size("left"), F.size("right"))).select("a", "b")
+
+
+def _compare_with_heads(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each (head, node): whether they are linked, and how the node's set differs from the head's.
+
+    With t = (1 - s) / (1 + s), sets x and y have similarity s or more exactly
+    if they differ in at most t (|x| + |y|) elements. Their ``weight`` is
+    |difference from the head| - t |set|: linked sets have at least half the
+    sum of their weights in common as differences from the head.
+    """
+    heads = sets.select(F.col("node").alias("head"), F.col("shingles").alias("of_head"))
+    extra, missing = F.array_except("shingles", "of_head"), F.array_except("of_head", "shingles")
+    compared = pairs.join(sets, "node").join(heads, "head").select(
+        "head", "node", F.size("shingles").alias("n"), F.size("of_head").alias("n_head"),
+        F.size(missing).alias("n_missing"), F.concat(extra, F.transform(missing, F.bitwise_not)).alias("differences"))
+    return compared.select(
+        "head", "node", "differences", (F.size("differences") - TOLERANCE * F.col("n")).alias("weight"),
+        (F.lit(TOLERANCE) * F.col("n_head")).alias("least_weight"),
+        _similar(F.col("n_head") - F.col("n_missing"), F.col("n_head"), F.col("n")).alias("linked"))
+
+
+def _remaining_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different groups that can be linked though one of them is outside their head's group."""
+    of_head = groups.select(F.col("node").alias("head"), F.col("component").alias("head_group"))
+    members = (compared.join(groups, "node", "left").join(of_head, "head", "left")
+               .withColumn("component", F.coalesce("component", "node"))
+               .withColumn("outside", F.col("component") != F.coalesce("head_group", "head")))
+    open_heads = members.where("outside").select("head").distinct()
+    each = members.join(open_heads, "head").select(
+        "head", "node", "component", "outside", "weight", "least_weight",
+        F.size("differences").alias("n"), F.explode("differences").alias("difference"))
+    counts = each.groupBy("head", "difference").agg(F.count("*").alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("head", "node").orderBy("texts", "difference")
+    # A difference that no other member has can't meet one, but it counts among the rarest.
+    ranked = each.join(counts, ["head", "difference"], "left").withColumn(
+        "late", F.col("n") - F.row_number().over(rarest) + 1).where("texts > 1")
+    # Two sets with m elements in common meet in an element that has m - 1 later ones at least in both.
+    # A text that isn't linked to the head weighs more than least_weight.
+    left = ranked.where("late >= (weight + least_weight) / 2 - 1e-6")
+    right = ranked.where("outside").select(
+        "head", "difference", F.col("node").alias("other"), F.col("component").alias("other_component"),
+        F.col("weight").alias("other_weight"), F.col("late").alias("other_late"))
+    meet = left.join(right, ["head", "difference"]).where(
+        "component <> other_component and least(late, other_late) >= (weight + other_weight) / 2 - 1e-6")
+    return meet.select(*_ordered("node", "other")).distinct()
+
+
+def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
@@ -161,24 +211,14 @@ def group_near_copies(docs: DataFrame, counted: bool = False) -> DataFrame:
     central = members.groupBy("node").agg(F.sum("size").alias("meets"))
     heads = members.join(central, "node").groupBy("bucket").agg(
         F.max_by("node", F.struct("meets", -F.col("node"))).alias("head"))
-    pairs = members.join(heads, "bucket").where("node <> head").select(*_ordered("node", "head")).distinct()
+    pairs = members.join(heads, "bucket").where("node <> head").select("head", "node").distinct()
     wanted = known.join(texts.join(members.select("node").distinct(), "node").select(
         F.col("node").alias("doc_id"), "copy", "node"), ["doc_id", "copy"]).select("node", "text")
     sets = save_table(spark, wanted.mapInArrow(_set_batches, "node bigint, shingles array<bigint>"), "shingle-sets")
-    links = save_table(spark, _verify(pairs, sets), "links-to-heads")
-
-    groups = connected_components(links)
-    grouped = members.join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
-    parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    main = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                       F.count("*").alias("parts")).where("parts > 1")
-    split = save_table(spark, grouped.join(main, "bucket"), "split-buckets")
-    rest = split.where("component <> main").select("bucket", F.col("node").alias("other"),
-                                                   F.col("component").alias("other_component"))
-    crossing = (split.join(rest, "bucket").where("component <> other_component")
-                .select(*_ordered("node", "other")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verify(crossing, sets)).unionByName(copies)
+    compared = save_table(spark, _compare_with_heads(pairs, sets), "compared-with-heads")
+    links = compared.where("linked").select(F.col("head").alias("a"), F.col("node").alias("b"))
+    remaining = _remaining_pairs(compared, connected_components(links))
+    links = links.unionByName(_verify(remaining, sets)).unionByName(copies)
     classes = connected_components(links)
     return named.select("doc_id", "copy").join(
         classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
