@@ -4,6 +4,8 @@ Runs of 13 consecutive words are the edges of a De Bruijn graph (its nodes are
 runs of 12). A word goes when an edge over it also occurs in a document with a
 smaller doc_id.
 
+0. A document whose text a smaller doc_id has too repeats it as a whole, and
+   takes no part in the graph.
 1. Each edge has an anchor: of its six-word runs the one with the smallest
    hash. Equal edges have equal anchors, and neighbouring edges mostly share
    theirs, so the anchors are few. Those that occur in one document only are
@@ -123,9 +125,9 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts, removed = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+        for text, spans, whole in zip(*(batch.column(c) for c in ("text", "spans", "whole")), strict=True):
             words = (text.as_py() or b"").split()  # at spaces, tabs and line breaks only
-            kept = np.ones(len(words), bool)
+            kept = np.full(len(words), not whole.as_py() or len(words) < EDGE)
             for span in spans.as_py() or ():
                 kept[span["position"]:span["position"] + span["n_words"]] = False
             texts.append(b" ".join(w for w, k in zip(words, kept, strict=True) if k))
@@ -136,6 +138,15 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """doc_id of the documents whose every text also belongs to a smaller doc_id."""
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("copy"))
+    first = texts.groupBy("copy").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = texts.join(first, "copy", "left").groupBy("doc_id").agg(
+        F.every(F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))).alias("later"))
+    return save_table(docs.sparkSession, later.where("later").select("doc_id"), "later-copies")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, text (the words left, joined by a space), n_words before and n_removed."""
     spark = docs.sparkSession
@@ -145,11 +156,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         .where("size(copies) > 1 and doc_id is not null"), "shared-ids")
     parted = named.join(shared, "doc_id", "left").select(
         "doc_id", "text", F.coalesce(F.array_position("copies", F.xxhash64("text")) - 1, F.lit(0)).alias("part"))
-    spans = find_repeated_spans(parted.where("doc_id is not null and text is not null"))
+    copies = _later_copies(named)
+    spans = find_repeated_spans(parted.where("doc_id is not null and text is not null").join(copies, "doc_id", "left_anti"))
     part = F.floor(F.col("position") / TEXT_PART)
     found = spans.groupBy("doc_id", part.alias("part")).agg(F.collect_list(F.struct(
         (F.col("position") % TEXT_PART).alias("position"), "n_words")).alias("spans"))
-    cut = parted.withColumn("text", F.col("text").cast("binary")).join(found, ["doc_id", "part"], "left").mapInArrow(
+    texts = parted.withColumn("text", F.col("text").cast("binary")).join(
+        copies.withColumn("whole", F.lit(True)), "doc_id", "left")
+    cut = texts.join(found, ["doc_id", "part"], "left").mapInArrow(
         _cut_batches, "doc_id bigint, text binary, n_words bigint, n_removed bigint")
     return cut.withColumn("text", F.col("text").cast("string"))
 
