@@ -225,6 +225,12 @@ def group_near_copies(docs: DataFrame, counted: bool = False) -> DataFrame:
         "doc_id", "copy", F.coalesce("component", "doc_id").alias("class_id"))
 
 
+def keep_first_copies(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each class, all columns kept; so stay those without an id."""
+    later = group_near_copies(docs).where("class_id <> doc_id").select(F.col("doc_id").alias("later_id")).distinct()
+    return docs.join(later, docs.doc_id == later.later_id, "left_anti")
+
+
 def near_copies_query(spark: SparkSession, tables: str) -> DataFrame:
     """The class of every document, and whether it is the one to keep."""
     grouped = group_near_copies(spark.read.parquet(f"{tables}/documents.parquet"))
