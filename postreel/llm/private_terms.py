@@ -91,21 +91,25 @@ def find_disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> Da
     terms = save_table(spark, near.groupBy("entity", "term").agg(F.count("*").alias("contexts"))
                        .where(F.col("contexts") >= CONTEXTS), "terms-near-entities")
 
-    # A bit map of fixed size rules most words out before the join.
+    words = docs.select("doc_id", "copy", F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term"))
+    counts = _among(words, terms).groupBy("term").agg(F.count("*").alias("documents"))
+    entities = terms.groupBy("term").agg(F.max("contexts").alias("with_entity"))
+    telling = save_table(spark, entities.join(counts, "term").where(
+        F.col("with_entity") >= disclosure * F.col("documents")).select("term"), "disclosing-terms")
+    return _among(words, telling).join(telling, "term").groupBy("doc_id", "copy").agg(
+        F.array_sort(F.collect_set("term")).alias("terms"))
+
+
+def _among(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """The words that may be among the terms, by a bit map of fixed size; few others pass."""
     place = F.shiftrightunsigned(F.xxhash64("term"), 64 - MAP_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
     bits = terms.groupBy(F.shiftrightunsigned(place, 6).alias("id")).agg(F.bit_or(bit).alias("bits"))
-    bits = spark.range(1 << (MAP_BITS - 6)).join(bits, "id", "left").agg(F.array_sort(F.collect_list(
-        F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("map")).select(F.col("map.bits")).scalar()
-    words = docs.select("doc_id", "copy", F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term"))
-    word = F.get(bits, F.shiftrightunsigned(place, 6).cast("int"))
-    held = F.call_function("shiftrightunsigned", word, place.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) == 1
-    holders = save_table(spark, words.where(held).join(terms.select("term").distinct(), "term"), "term-holders")
-
-    entities = terms.groupBy("term").agg(F.max("contexts").alias("with_entity"))
-    counts = holders.groupBy("term").agg(F.count("*").alias("documents"))
-    telling = entities.join(counts, "term").where(F.col("with_entity") >= disclosure * F.col("documents"))
-    return holders.join(telling, "term").groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    every = words.sparkSession.range(1 << (MAP_BITS - 6)).join(bits, "id", "left")
+    listed = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("map"))
+    word = F.get(listed.select(F.col("map.bits")).scalar(), F.shiftrightunsigned(place, 6).cast("int"))
+    held = F.call_function("shiftrightunsigned", word, place.bitwiseAND(F.lit(63)).cast("int"))
+    return words.where(held.bitwiseAND(F.lit(1)) == 1)
 
 
 def find_private_spans(docs: DataFrame) -> DataFrame:
