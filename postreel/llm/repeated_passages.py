@@ -106,8 +106,7 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id, part (which of the texts with this id) and text.
     """
     edges = _edges(docs, _repeated_anchors(docs))
-    sources = edges.groupBy("edge").agg(
-        F.min(F.struct("doc_id", "position")).alias("source"), F.max("doc_id").alias("last")).where("source.doc_id < last")
+    sources = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "position")).alias("source"))
     repeats = edges.join(sources, "edge").where("source.doc_id < doc_id").select(
         "doc_id", "position", F.col("source.doc_id").alias("source_id"), F.col("source.position").alias("source_position"))
     # Along a path, position and source advance together.
