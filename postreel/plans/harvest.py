@@ -63,7 +63,8 @@ def plan_posts(posts: DataFrame, listing: DataFrame | S.StoreLookup, flairs: Seq
     store lookups shuffle narrow rows.
     """
     cols = [c for c in PLAN_COLUMNS if c in posts.columns]
-    planned = P.plan_candidates(posts.select(*cols), flairs, keep_all)
+    absent = {c: F.lit(None).cast("string") for c in ("id", "title") if c not in posts.columns}
+    planned = P.plan_candidates(posts.select(*cols).withColumns(absent), flairs, keep_all)
     if max_items is not None and max_items > 0:
         limited = first_n(planned.filter("candidate"), max_items).select("seq").withColumn("_in", F.lit(True))
         planned = (planned.join(limited, "seq", "left")
@@ -133,7 +134,7 @@ def harvest_posts(spark: SparkSession, posts: DataFrame, listing: DataFrame, tra
         saved = os.path.join(output_dir, "manifest_table")
         manifest.write.mode("errorifexists").parquet(saved)
         manifest = spark.read.parquet(saved)
-        R.write_manifest(manifest, os.path.join(output_dir, "manifest"))
+        R.write_manifest(manifest.drop("reused"), os.path.join(output_dir, "manifest"))
         R.status_counts(manifest).write.mode("errorifexists").json(os.path.join(output_dir, "status_counts"))
         R.manifest_summary(manifest).write.mode("errorifexists").json(os.path.join(output_dir, "summary"))
     return PostHarvest(plan, outcomes, manifest)
@@ -179,7 +180,7 @@ def harvest_url_column(spark: SparkSession, records: DataFrame, listing: DataFra
     listing = store_listing(spark, listing, store_root)
     kept = (P.filter_song_urls(records, url_field)
             .select(F.col(order_field).alias("seq"), F.col(url_field).alias("url"),
-                    F.col(id_field).cast("string").alias("id")))
+                    (F.col(id_field) if id_field in records.columns else F.lit(None)).cast("string").alias("id")))
     kept = first_n(kept, max_items)
     rows = (kept.withColumn("song_id", song_id_strict("url"))
             .withColumn("target_path", P.song_target_path("id"))
