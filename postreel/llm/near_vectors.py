@@ -66,22 +66,26 @@ def _bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ["vec_id", "vector", "size", "block", "cell", "home"])
 
 
-def _unpack(chunk: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    return (np.array([v["vec_id"] for v in chunk]), np.array([np.frombuffer(v["vector"]) for v in chunk]))
+def _unpack(chunk: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    ids, vectors = chunk.values.flatten()
+    return ids.to_numpy(zero_copy_only=False), np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(ids), -1)
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
     """Linked rows of two arrays of unit vectors, if this is the first block in which they are close."""
     bounds = np.linspace(0, left.shape[1], BLOCKS + 1).astype(int)
     a, b = (x[:, bounds[block]:bounds[block + 1]] for x in (left, right))
-    distance = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
-    i, j = np.nonzero(distance <= SHARE + 1e-9)
+    # One product gives |a|^2 + |b|^2 - 2ab. Single precision finds candidates,
+    # with a margin far above its rounding; double precision decides.
+    a = np.column_stack([a, (a * a).sum(1), np.ones(len(a))]).astype(np.float32)
+    b = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(1)]).astype(np.float32)
+    i, j = np.divmod(np.flatnonzero(a @ b.T <= np.float32(SHARE + 1e-4)), len(right))
     linked = np.einsum("ij,ij->i", left[i], right[j]) >= COSINE
     i, j = i[linked], j[linked]
-    for earlier in range(block):
-        part = slice(bounds[earlier], bounds[earlier + 1])
-        later = ((left[i, part] - right[j, part]) ** 2).sum(1) > SHARE
-        i, j = i[later], j[later]
+    for other in range(block + 1):
+        part = slice(bounds[other], bounds[other + 1])
+        close = ((left[i, part] - right[j, part]) ** 2).sum(1) <= SHARE
+        i, j = i[close == (other == block)], j[close == (other == block)]
     return i, j
 
 
@@ -102,9 +106,9 @@ def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            (own, left), (other, right) = _unpack(row["own"]), _unpack(row["other"])
-            i, j = close_pairs(left, right, row["block"])
+        for block, ours, theirs in zip(*(batch.column(name) for name in ("block", "own", "other"))):
+            (own, left), (other, right) = _unpack(ours), _unpack(theirs)
+            i, j = close_pairs(left, right, block.as_py())
             i, j = i[own[i] != other[j]], j[own[i] != other[j]]
             ids, counts = np.unique(own[i], return_counts=True)
             nodes, groups = local_groups(own[i], other[j])
