@@ -22,7 +22,7 @@ from postreel.operators import archive as A
 from postreel.operators import pages as G
 from postreel.session import run_folder, save_table, ship_package
 from postreel.sources import tables
-from postreel.sources.archive_api import ArchiveSearchSource
+from postreel.sources.archive_api import ArchiveSearchSource, register_source
 from postreel.sources.archive_files import write_archive
 
 # Default range of the time-range query: the first half of 2024, in epoch ms.
@@ -192,7 +192,7 @@ def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1
     once (first occurrence), with records lacking a time left out.
     """
     ship_package(spark)
-    spark.dataSource.register(ArchiveSearchSource)
+    register_source(spark)
     reader = (spark.read.format(ArchiveSearchSource.name())
               .option("requests", json.dumps(requests)).option("slices", str(slices)))
     for key, value in options.items():
@@ -312,7 +312,7 @@ def export_from_service(spark: SparkSession, requests: list[dict], folder: str,
     """
     run = os.path.join(folder, "runs", uuid.uuid4().hex[:16])
     ship_package(spark)
-    spark.dataSource.register(ArchiveSearchSource)
+    register_source(spark)
     reader = (spark.read.format(ArchiveSearchSource.name())
               .option("requests", json.dumps(requests)).option("slices", str(slices)))
     for key, value in options.items():

@@ -6,6 +6,10 @@ parallel, oldest first, and the driver only plans. A task asks for records
 after a cursor, yields the page, and moves the cursor to the last second it
 saw, asking that second again so records sharing it across a page break are
 neither lost nor repeated (ids already yielded at the boundary are dropped).
+A time cursor cannot page within a second. If a full page lies in one second,
+more records may follow there, so the task fails and names the request and the
+second; with ``dense=report`` it goes on and yields a row without an id whose
+``record`` is ``{"dense_second": <second>}``.
 Records past the slice end are clipped. A failed request (HTTP status other
 than 200, a body that is not JSON, or a non-empty ``error``) is retried after
 a pause that grows by one step per failure; after ``max_retries`` retries in a
@@ -29,16 +33,22 @@ Options:
   ``recorded_path``;
 * ``max_retries`` (default 10), ``retry_pause`` (seconds per step, default
   1.0), ``timeout`` (seconds);
-* as a stream: ``start_ms``, ``lag_ms`` (default 0) and ``until_ms``.
+* ``full_page``: the fewest records that a page with a successor holds
+  (default 100, the lower end of the service's automatic page size);
+* ``dense``: ``fail`` (default) or ``report``;
+* as a stream: ``lag_ms`` (default five minutes) and ``until_ms``.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 import time
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = ("entity_type string, name string, kind string, page_no int, pos int, "
@@ -139,6 +149,8 @@ class SourceSettings:
         self.max_retries = int(options.get("max_retries", "10"))
         self.retry_pause = float(options.get("retry_pause", "1.0"))
         self.timeout = float(options.get("timeout", "60"))
+        self.full_page = int(options.get("full_page", "100"))
+        self.report_dense = options.get("dense", "fail") == "report"
 
     def open(self, req: SliceRequest):
         if self.transport == "recorded":
@@ -218,8 +230,13 @@ def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> I
         last = max(times)
         next_after = last * 1000 - 1
         if next_after <= after:
-            # A whole page inside one second: the cursor cannot move within
-            # it, so skip past that second (dense_seconds reports these).
+            # The page asked for this second and holds nothing later.
+            if len(records) >= settings.full_page:
+                if not settings.report_dense:
+                    raise RuntimeError(f"second {last} of {req.entity_type}/{req.name}/{req.kind} may hold more "
+                                       f"records than a page ({len(records)})")
+                yield (req.entity_type, req.name, req.kind, page_no, len(records), None, last,
+                       json.dumps({"dense_second": last}))
             next_after = last * 1000 + 999
         boundary = {str(r.get("id")) for r in records
                     if isinstance(r, dict) and record_seconds(r.get("created_utc")) == last} | fresh
@@ -259,8 +276,12 @@ class ArchiveSearchReader(DataSourceReader):
         parts = []
         for r in self.requests:
             pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
-            for lo, hi in slice_range(int(r.get("start_ms") or 0), r.get("end_ms"), self.slices):
-                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
+            first, end = int(r.get("start_ms") or 0), r.get("end_ms")
+            # An open request is cut up to now; its last slice stays open.
+            cuts = slice_range(first, int(time.time() * 1000) if end is None else end, self.slices)
+            if end is None:
+                cuts[-1] = (cuts[-1][0], None)
+            parts.extend(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages) for lo, hi in cuts)
         return group_slices(parts, self.tasks)
 
     def read(self, partition: SliceGroup) -> Iterator[tuple]:
@@ -270,11 +291,12 @@ class ArchiveSearchReader(DataSourceReader):
 class ArchiveSearchStreamReader(DataSourceStreamReader):
     """Incremental ingestion by event-time cursor.
 
-    The offset is a time in epoch milliseconds. Each micro-batch covers the
-    window from the last offset to the new one, for every request: one input
-    partition per request, paged as in the batch reader and clipped to the
-    window, so windows never overlap and a record belongs to exactly one
-    batch. The newest offset stays ``lag_ms`` behind the clock so late
+    The offset holds one time in epoch milliseconds per request. Each
+    micro-batch covers the window from a request's last time to its new one,
+    cut into ``slices`` and paged as in the batch reader, so windows never
+    overlap and a record belongs to exactly one batch. A request that joins at
+    a restart is not in the last offset and begins at its own ``start_ms``.
+    The newest offset stays ``lag_ms`` behind the clock so late
     records can still arrive, and never passes ``until_ms`` when that is set;
     with ``trigger(availableNow=True)`` the stream stops once caught up, and a
     restart resumes from the offset in its checkpoint.
@@ -284,28 +306,36 @@ class ArchiveSearchStreamReader(DataSourceStreamReader):
         self.requests = json.loads(options.get("requests", "[]"))
         self.settings = SourceSettings(options)
         self.tasks = int(options.get("tasks", "0"))
-        self.lag_ms = int(options.get("lag_ms", "0"))
+        self.slices = int(options.get("slices", "1"))
+        self.lag_ms = int(options.get("lag_ms", "300000"))
         self.until_ms = int(options["until_ms"]) if options.get("until_ms") else None
-        starts = [int(r.get("start_ms") or 0) for r in self.requests] or [0]
-        self.start_ms = int(options.get("start_ms", min(starts)))
+
+    @staticmethod
+    def key(request: dict) -> str:
+        parts = [request["entity_type"], request["name"], request["kind"], request.get("first_page")]
+        return json.dumps([p for p in parts if p is not None])
 
     def initialOffset(self) -> dict:
-        return {"ms": self.start_ms}
+        return {}
 
     def latestOffset(self) -> dict:
         now = int(time.time() * 1000) - self.lag_ms
         if self.until_ms is not None:
             now = min(now, self.until_ms)
-        return {"ms": max(now, self.start_ms)}
+        return {self.key(r): max(now, int(r.get("start_ms") or 0)) for r in self.requests}
 
     def partitions(self, start: dict, end: dict) -> list[SliceGroup]:
         parts = []
         for r in self.requests:
-            lo = max(int(start["ms"]), int(r.get("start_ms") or 0))
-            hi = int(end["ms"]) if r.get("end_ms") is None else min(int(end["ms"]), int(r["end_ms"]))
+            key, first = self.key(r), int(r.get("start_ms") or 0)
+            lo = max(int(start.get(key, first)), first)
+            # A request missing from a replayed batch's end joins in a later one.
+            hi = int(end.get(key, lo))
+            hi = hi if r.get("end_ms") is None else min(hi, int(r["end_ms"]))
             if hi > lo:
                 pages = (int(r["first_page"]), int(r["last_page"])) if "first_page" in r else None
-                parts.append(SliceRequest(r["entity_type"], r["name"], r["kind"], lo, hi, pages))
+                parts.extend(SliceRequest(r["entity_type"], r["name"], r["kind"], a, b, pages)
+                             for a, b in slice_range(lo, hi, self.slices))
         return group_slices(parts, self.tasks)
 
     def read(self, partition: SliceGroup) -> Iterator[tuple]:
@@ -328,3 +358,13 @@ class ArchiveSearchSource(DataSource):
 
     def streamReader(self, schema) -> ArchiveSearchStreamReader:
         return ArchiveSearchStreamReader(self.options)
+
+
+def register_source(spark: SparkSession) -> None:
+    """Make the ``archive_search`` format known to a session.
+
+    The process that plans a streaming source may start in any folder and does
+    not see files added to the session, so the class travels by value.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ArchiveSearchSource)

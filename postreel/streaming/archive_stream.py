@@ -7,10 +7,9 @@ position) in the state store, so a repeat at a page break, in the same
 micro-batch or a later one, never wins over the first. In update mode every
 micro-batch hands over only the keys it touched, with their first
 occurrence and the first and last micro-batch time that saw them; a key is
-new when both times are this batch's. (Should two micro-batches share a
-timestamp, the batch falls back to the stream's high-water page of earlier
-batches.) The work per micro-batch is therefore proportional to the batch,
-not to the archive.
+new when both times are this batch's. The work per micro-batch is therefore
+proportional to the batch, not to the archive. Only when the clock did not move
+on since an earlier batch are the new keys compared with the ids in the sink.
 
 Exactly once: a micro-batch writes only its own partitions (``batch_id=<n>``
 of the archive and of the progress table, dynamic overwrite) and reads only
@@ -110,16 +109,16 @@ def ingest_batch(spark: SparkSession, paths: ArchiveStreamPaths):
         previous = _last_snapshot(spark, times, batch_id)
         prev_time = None if previous is None else previous.agg(F.max("batch_time")).first()[0]
         if this_time is not None:
-            _write_partition(spark.createDataFrame([(this_time,)], "batch_time timestamp"), times, batch_id)
+            latest = this_time if prev_time is None else max(this_time, prev_time)
+            _write_partition(spark.createDataFrame([(latest,)], "batch_time timestamp"), times, batch_id)
         if before is None or prev_time is None or this_time is None or this_time > prev_time:
             # A key is new when this micro-batch is the first that saw it.
             new = touched.filter(F.col("first_seen") == F.col("last_seen"))
         else:
-            # Two micro-batches share a timestamp: tell new keys by the
-            # stream's high-water page of earlier batches instead.
-            mark = before.select(*G.STREAM_KEY, F.col("last_page").alias("_hw"))
-            new = (touched.join(mark, G.STREAM_KEY, "left")
-                   .filter(F.col("_hw").isNull() | (F.col("page_id") > F.col("_hw"))).drop("_hw"))
+            # The clock stood still or stepped back, so the times cannot tell
+            # new keys from old ones; the archive written so far can.
+            known = _earlier(spark, paths.sink, batch_id)
+            new = touched if known is None else touched.join(known.select(*KEY), KEY, "left_anti")
         _write_partition(new.select(*SINK_COLUMNS, "pos"), paths.sink, batch_id)
         added = (spark.read.parquet(paths.sink).filter(F.col("batch_id") == batch_id)
                  .groupBy(*G.STREAM_KEY)
@@ -229,10 +228,10 @@ def run_live_archive_stream(spark: SparkSession, requests: list[dict], paths: Ar
     import json
 
     from postreel.session import ship_package
-    from postreel.sources.archive_api import ArchiveSearchSource
+    from postreel.sources.archive_api import ArchiveSearchSource, register_source
 
     ship_package(spark)
-    spark.dataSource.register(ArchiveSearchSource)
+    register_source(spark)
     reader = spark.readStream.format(ArchiveSearchSource.name()).option("requests", json.dumps(requests))
     for key, value in options.items():
         reader = reader.option(key, value)

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from postreel.sources.archive_api import ArchiveSearchReader, slice_range
+from postreel.sources.archive_api import ArchiveSearchReader, ArchiveSearchStreamReader, slice_range
 
 
 class FakeService:
@@ -28,9 +28,9 @@ class FakeService:
         return 200, json.dumps({"data": out})
 
 
-def run(service, requests, slices=1, max_retries=10):
+def run(service, requests, slices=1, max_retries=10, **options):
     reader = ArchiveSearchReader({"requests": json.dumps(requests), "slices": str(slices),
-                                  "max_retries": str(max_retries), "retry_pause": "0"})
+                                  "max_retries": str(max_retries), "retry_pause": "0", **options})
     reader.settings.open = lambda req: service
     rows = []
     for part in reader.partitions():
@@ -71,12 +71,31 @@ def test_eleventh_failure_in_a_row_fails_the_task():
         run(FakeService(made_up_records(), fail_first=11), req)
 
 
-def test_dense_second_does_not_stall():
+def test_a_second_with_more_records_than_a_page_is_never_skipped_silently():
     recs = [{"id": f"d{i}", "created_utc": 200} for i in range(5)] + [{"id": "after", "created_utc": 201}]
     req = [{"entity_type": "author", "name": "u", "kind": "comments", "start_ms": 0, "end_ms": None}]
-    rows = run(FakeService(recs, page=3), req)
-    ids = [r[5] for r in rows]
-    assert "after" in ids and len(ids) == len(set(ids))
+    with pytest.raises(RuntimeError, match="second 200 of author/u/comments"):
+        run(FakeService(recs, page=3), req, full_page="3")
+    rows = run(FakeService(recs, page=3), req, full_page="3", dense="report")
+    assert [r[5] for r in rows] == ["d0", "d1", "d2", None, "after"]
+    assert json.loads(rows[3][7]) == {"dense_second": 200}
+    assert len(run(FakeService(recs, page=10), req, full_page="10")) == 6
+
+
+def test_a_request_added_at_a_restart_gets_its_whole_history():
+    old = {"entity_type": "author", "name": "u", "kind": "posts", "start_ms": 5000}
+    new = {"entity_type": "author", "name": "v", "kind": "posts", "start_ms": 1000}
+    first = ArchiveSearchStreamReader({"requests": json.dumps([old]), "until_ms": "9000"})
+    reached = first.latestOffset()
+    second = ArchiveSearchStreamReader({"requests": json.dumps([old, new]), "until_ms": "12000"})
+    parts = [s for g in second.partitions(reached, second.latestOffset()) for s in g.slices]
+    assert [(s.name, s.lo_ms, s.hi_ms) for s in parts] == [("u", 9000, 12000), ("v", 1000, 12000)]
+
+
+def test_an_open_request_is_cut_into_several_tasks():
+    req = {"entity_type": "author", "name": "u", "kind": "posts", "start_ms": 0, "end_ms": None}
+    parts = ArchiveSearchReader({"requests": json.dumps([req]), "slices": "4"}).partitions()
+    assert len(parts) == 4 and parts[-1].slices[0].hi_ms is None
 
 
 def test_slice_range_covers_exactly():
