@@ -287,7 +287,7 @@ def test_manifest_json_keeps_every_post_column_and_nulls(spark, scratch_dir):
                           os.path.join(scratch_dir, "media"), output_dir=run_dir)
     lines = [json.loads(line) for f in glob.glob(os.path.join(run_dir, "manifest", "part-*"))
              for line in open(f, encoding="utf-8")]
-    wanted = set(posts.columns) | {"domain_unified", "download_path", "download_status", "reused"}
+    wanted = set(posts.columns) | {"domain_unified", "download_path", "download_status"}
     assert lines and all(set(row) == wanted for row in lines)
     assert any(row["download_status"] is None for row in lines)
 
