@@ -5,10 +5,11 @@ After a fixed rotation the vectors are cut into four blocks of dimensions. If
 each block exceeded its share of that distance, the sum would exceed the
 whole; so linked vectors are close in at least one block. Each block is joined
 by range: bins along its first direction hold their own vectors and those of
-the neighbours that are near enough. Bins are packed into chunks of bounded
-size, and each pair of chunks is compared at once: first within the block,
-then, for the few candidates, by the cosine of the whole vectors in double
-precision. A pair counts in the first block in which it is close.
+the next bin that are near enough, so that each close pair meets in one bin
+only. Bins are packed into chunks of bounded size, and each pair of chunks is
+compared once: first within the block, then, for the few candidates, by the
+cosine of the whole vectors in double precision. A pair counts in the first
+block in which it is close.
 
 The method loses no link. Where vectors have no direction that tells them
 apart, bins overlap and the comparisons grow with the square of their number.
@@ -34,6 +35,7 @@ from postreel.session import save_table, ship_package
 COSINE = 0.95
 BLOCKS = 4
 CHUNK = 2048
+CANDIDATES = 50_000  # compared at a time, which bounds memory where all vectors of two chunks are alike
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHARE = (2 - 2 * COSINE) / BLOCKS + 1e-9
 
@@ -44,8 +46,8 @@ def rotation(size: int) -> np.ndarray:
 
 
 def _bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put each vector into its own bin of every block, and into the bin next to it."""
-    width = 2 * np.sqrt(SHARE)  # so a vector is near enough to one neighbour only
+    """Put each vector into its own bin of every block, and into the bin before if that is near enough."""
+    width = 2 * np.sqrt(SHARE)
     for batch in batches:
         lengths = np.array([len(v) for v in batch.column("vector")])
         for size in np.unique(lengths):
@@ -58,11 +60,12 @@ def _bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, first in enumerate(np.linspace(0, size, BLOCKS + 1).astype(int)[:-1]):
                 place = vectors[:, min(first, size - 1)] / width
                 own = np.floor(place).astype(np.int64)
-                beside = np.where(place - own < 0.5, own - 1, own + 1)
-                for home, cell in ((True, own), (False, beside)):
+                near = np.flatnonzero(place - own <= 0.5)
+                for home, chosen, cell in ((True, np.arange(len(rows)), own), (False, near, own[near] - 1)):
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("vec_id"), packed, pa.array(np.full(len(rows), size)),
-                         pa.array(np.full(len(rows), block)), pa.array(cell), pa.array(np.full(len(rows), home))],
+                        [part.column("vec_id").take(pa.array(chosen)), packed.take(pa.array(chosen)),
+                         pa.array(np.full(len(chosen), size)), pa.array(np.full(len(chosen), block)),
+                         pa.array(cell), pa.array(np.full(len(chosen), home))],
                         ["vec_id", "vector", "size", "block", "cell", "home"])
 
 
@@ -71,22 +74,31 @@ def _unpack(chunk: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return ids.to_numpy(zero_copy_only=False), np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(ids), -1)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """Linked rows of two arrays of unit vectors, if this is the first block in which they are close."""
+def close_pairs(left: np.ndarray, right: np.ndarray, block: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Linked rows of two arrays of unit vectors, if this is the first block in which they are close.
+
+    If both are the ``same`` array, each pair comes once.
+    """
     bounds = np.linspace(0, left.shape[1], BLOCKS + 1).astype(int)
     a, b = (x[:, bounds[block]:bounds[block + 1]] for x in (left, right))
     # One product gives |a|^2 + |b|^2 - 2ab. Single precision finds candidates,
     # with a margin far above its rounding; double precision decides.
     a = np.column_stack([a, (a * a).sum(1), np.ones(len(a))]).astype(np.float32)
     b = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(1)]).astype(np.float32)
-    i, j = np.divmod(np.flatnonzero(a @ b.T <= np.float32(SHARE + 1e-4)), len(right))
-    linked = np.einsum("ij,ij->i", left[i], right[j]) >= COSINE
-    i, j = i[linked], j[linked]
-    for other in range(block + 1):
-        part = slice(bounds[other], bounds[other + 1])
-        close = ((left[i, part] - right[j, part]) ** 2).sum(1) <= SHARE
-        i, j = i[close == (other == block)], j[close == (other == block)]
-    return i, j
+    candidates = np.flatnonzero(a @ b.T <= np.float32(SHARE + 1e-4))
+    found = [(candidates[:0], candidates[:0])]
+    for start in range(0, len(candidates), CANDIDATES):
+        i, j = np.divmod(candidates[start:start + CANDIDATES], len(right))
+        if same:
+            i, j = i[i < j], j[i < j]
+        linked = np.einsum("ij,ij->i", left[i], right[j]) >= COSINE
+        i, j = i[linked], j[linked]
+        for other in range(block + 1):
+            part = slice(bounds[other], bounds[other + 1])
+            close = ((left[i, part] - right[j, part]) ** 2).sum(1) <= SHARE
+            i, j = i[close == (other == block)], j[close == (other == block)]
+        found.append((i, j))
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +118,11 @@ def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, ours, theirs in zip(*(batch.column(name) for name in ("block", "own", "other"))):
+        for block, same, ours, theirs in zip(*(batch.column(name) for name in ("block", "same", "own", "other"))):
             (own, left), (other, right) = _unpack(ours), _unpack(theirs)
-            i, j = close_pairs(left, right, block.as_py())
+            i, j = close_pairs(left, right, block.as_py(), same.as_py())
             i, j = i[own[i] != other[j]], j[own[i] != other[j]]
-            ids, counts = np.unique(own[i], return_counts=True)
+            ids, counts = np.unique(np.concatenate([own[i], other[j]]), return_counts=True)
             nodes, groups = local_groups(own[i], other[j])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([ids, nodes])), pa.array(np.concatenate([counts, np.zeros(len(nodes), int)])),
@@ -132,8 +144,9 @@ def group_vectors(embeddings: DataFrame) -> DataFrame:
     chunks = binned.join(parts, bins).groupBy(*bins, "home", F.pmod(F.xxhash64("vec_id"), "parts").alias("part")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("chunk"))
     chunks = save_table(spark, chunks, "vector-chunks")
-    pairs = chunks.where("home").select(*bins, F.col("chunk").alias("own")).join(
-        chunks.select(*bins, F.col("chunk").alias("other")), bins)
+    pairs = chunks.where("home").select(*bins, F.col("part").alias("own_part"), F.col("chunk").alias("own")).join(
+        chunks.select(*bins, "home", "part", F.col("chunk").alias("other")), bins).where(
+        "not home or own_part <= part").select("block", F.expr("home and own_part = part").alias("same"), "own", "other")
     before = spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, "4")  # a row holds two chunks
     try:
