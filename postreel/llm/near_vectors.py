@@ -34,7 +34,8 @@ from postreel.session import save_table, ship_package
 
 COSINE = 0.95
 BLOCKS = 4
-CHUNK = 2048
+CHUNK = 4096
+STRIP = 128
 CANDIDATES = 50_000  # compared at a time, which bounds memory where all vectors of two chunks are alike
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHARE = (2 - 2 * COSINE) / BLOCKS + 1e-9
@@ -74,6 +75,17 @@ def _unpack(chunk: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return ids.to_numpy(zero_copy_only=False), np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(ids), -1)
 
 
+def _candidates(a: np.ndarray, b: np.ndarray, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs whose product is small enough, in portions; a strip of the product fits into the cache."""
+    for top in range(0, len(a), STRIP):
+        done = top if same else 0
+        near = np.flatnonzero(a[top:top + STRIP] @ b[done:].T <= np.float32(SHARE + 1e-4))
+        for start in range(0, len(near), CANDIDATES):
+            i, j = np.divmod(near[start:start + CANDIDATES], len(b) - done)
+            i, j = i + top, j + done
+            yield (i[i < j], j[i < j]) if same else (i, j)
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray, block: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Linked rows of two arrays of unit vectors, if this is the first block in which they are close.
 
@@ -85,12 +97,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, block: int, same: bool) ->
     # with a margin far above its rounding; double precision decides.
     a = np.column_stack([a, (a * a).sum(1), np.ones(len(a))]).astype(np.float32)
     b = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(1)]).astype(np.float32)
-    candidates = np.flatnonzero(a @ b.T <= np.float32(SHARE + 1e-4))
-    found = [(candidates[:0], candidates[:0])]
-    for start in range(0, len(candidates), CANDIDATES):
-        i, j = np.divmod(candidates[start:start + CANDIDATES], len(right))
-        if same:
-            i, j = i[i < j], j[i < j]
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+    for i, j in _candidates(a, b, same):
         linked = np.einsum("ij,ij->i", left[i], right[j]) >= COSINE
         i, j = i[linked], j[linked]
         for other in range(block + 1):
