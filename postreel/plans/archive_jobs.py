@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,9 +257,13 @@ class Export:
 
 def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
                    requests: DataFrame, folder: str, append: bool = False,
-                   elapsed_s: float = DEFAULT_ELAPSED_S) -> Export:
+                   elapsed_s: float = DEFAULT_ELAPSED_S, kinds: Sequence[str] = A.KINDS) -> Export:
     """Export the records of many requested entities.
 
+    ``kinds`` chooses what to export: posts, comments or both. The files of a
+    kind that is not chosen stay as they are. Requests are checked against all
+    records of an entity, whatever its kind.
+
     Writes ``<folder>/archive/``: whole records as JSON lines, partitioned by
     entity type, name and kind; overwrite replaces only the requested
     partitions, append adds. Every run also writes its own reports under a new
@@ -268,8 +273,9 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
       once; the archive joins read this small table;
     * ``rejected/``: requests that failed a check, with their status;
     * ``quarantine/``: requested records that carry no usable time;
-    * ``exported/``: one row per (request, record) exported, saved once so
-      every report reads the same rows;
+    * ``matched/``: one row per (request, record) in the requested range or
+      without a usable time, saved in one pass over the whole records; the
+      exported rows and every report are read from it;
     * ``progress/``: items, latest time and rate per request and kind.
     """
     run = os.path.join(folder, "runs", uuid.uuid4().hex[:16])
@@ -279,21 +285,23 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
+    unknown = set(kinds) - set(A.KINDS)
+    if unknown or not kinds:
+        raise ValueError(f"kinds must name some of {', '.join(A.KINDS)}, not {sorted(unknown) or 'nothing'}")
     ent = _whole_records(posts, comments)
     validated = save(A.validate_entities(requests, ent.drop("_post", "_comment")), "requests")
     save(validated.filter(F.col("status") != A.STATUS_OK), "rejected")
     bounds = A.entity_time_bounds(validated).select("request_id", *A.ENTITY_KEY, "start_ms", "end_ms")
-    matched = A.filter_entity(bounds, ent)
-    save(with_record_text(matched.filter(F.col("created_s").isNull()))
+    wanted = F.col("created_s").isNull() | A.in_time_range(F.col("created_s"), F.col("start_ms"), F.col("end_ms"))
+    rows = with_record_text(A.filter_entity(bounds, ent.filter(F.col("kind").isin(*kinds))).filter(wanted))
+    matched = save(rows.select("request_id", *A.ENTITY_KEY, "kind", "seq", "id", "created_s", "record"), "matched")
+    save(matched.filter(F.col("created_s").isNull())
          .select("request_id", *A.ENTITY_KEY, "kind", "seq", "record"), "quarantine")
-    rows = with_record_text(matched.filter(A.in_time_range(F.col("created_s"), F.col("start_ms"),
-                                                           F.col("end_ms"))))
-    exported = save(rows.select("request_id", *A.ENTITY_KEY, "kind", "seq", "id", "created_s", "record"),
-                    "exported")
+    exported = matched.filter(F.col("created_s").isNotNull())
     # One file record per (entity, kind, seq): overlapping requests of one
     # entity share the entity's files.
     files = exported.dropDuplicates([*A.ENTITY_KEY, "kind", "seq"])
-    requested = bounds.select(*A.ENTITY_KEY, F.explode(F.array(*[F.lit(k) for k in A.KINDS])).alias("kind"))
+    requested = bounds.select(*A.ENTITY_KEY, F.explode(F.array(*[F.lit(k) for k in kinds])).alias("kind"))
     write_archive(files, requested, os.path.join(folder, "archive"), append=append)
     progress = save(A.ingest_progress(exported, elapsed_s), "progress")
     return Export(folder, run, validated, exported, progress)

@@ -119,6 +119,22 @@ def test_export_replaces_only_requested_partitions(spark, scratch_dir):
     assert quarantine.filter(F.col("seq").isNull()).count() == 0
 
 
+def test_export_of_posts_leaves_comment_files_alone(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    posts, comments = tables.posts(spark, base), tables.comments(spark, base)
+    folder = os.path.join(scratch_dir, "export")
+    whole = archive_jobs.export_archive(spark, posts, comments, tables.entities(spark, base), folder)
+    before = read_archive(spark, os.path.join(folder, "archive")).groupBy("kind").count().collect()
+    job = archive_jobs.export_archive(spark, posts, comments,
+                                      tables.entities(spark, base).withColumn("start_date", F.lit("2100-01-01"))
+                                      .withColumn("end_date", F.lit(None).cast("string")), folder, kinds=["posts"])
+    after = {r["kind"]: r["count"] for r in read_archive(spark, os.path.join(folder, "archive")).groupBy("kind").count().collect()}
+    assert whole.exported.where("kind = 'comments'").count() > 0 == job.exported.count()
+    assert after == {r["kind"]: r["count"] for r in before if r["kind"] == "comments"}
+    with pytest.raises(ValueError, match="kinds"):
+        archive_jobs.export_archive(spark, posts, comments, tables.entities(spark, base), folder, kinds=["votes"])
+
+
 def test_second_harvest_fetches_no_earlier_success(spark, scratch_dir):
     base = data_dir("sf0.01")
     posts, listing = tables.posts(spark, base), tables.media_files(spark, base)
