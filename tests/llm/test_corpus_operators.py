@@ -53,6 +53,12 @@ def test_near_lines(spark):
     assert clean_lines(table.limit(0)).count() == 0
 
 
+def test_added_words_keep_the_order_of_the_others(spark):
+    lines = ["a b e d c f", "a b c d e f", "a b c d e", "to be or to be so", "be or to be so", "to be or to be"]
+    table = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
+    assert [r.doc_id for r in clean_lines(table).where("text <> ''").orderBy("doc_id").collect()] == [0, 1, 3]
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[10:30]).upper()), (2, "TWO, words!"), (None, "x"), (3, None)],
                                   "item_id bigint, text string")
