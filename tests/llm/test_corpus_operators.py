@@ -53,6 +53,18 @@ def test_near_lines(spark):
     assert clean_lines(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lines, kept", [
+    # Made-up lines, some with slips on purpose.
+    (["Section 2 of the report", "Section 3 of the report", "Section II of the report", "Section III of the report"], [0, 1, 2, 3]),
+    (["the committee approved this plan", "the committee rejected this plan"], [0, 1]),
+    (["see the report", "see the reprot", "see the reports", "see the record"], [0, 3]),
+    (["Path", "Bath"], [0, 1]),
+])
+def test_lines_go_for_a_few_letters_only(spark, lines, kept):
+    table = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
+    assert sorted(r.doc_id for r in clean_lines(table).where("text <> ''").collect()) == kept
+
+
 def test_added_words_keep_the_order_of_the_others(spark):
     lines = ["a b e d c f", "a b c d e f", "a b c d e", "to be or to be so", "be or to be so", "to be or to be"]
     table = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
