@@ -2,9 +2,9 @@ r"""Find personal data, and the terms that give it away.
 
 Built-in patterns find e-mail and IP addresses, card and phone numbers. Other
 words can disclose the same entity: a term is disclosing if it stands near an
-entity in several different contexts, and a document that holds the term holds
-that entity with a probability of at least ``disclosure``, estimated over the
-whole corpus. Such terms are spans of the kind ``term`` wherever they occur.
+entity in several different contexts, and a text that holds the term holds that
+entity, near it or not, with a probability of at least ``disclosure``, estimated
+over the distinct texts of the whole corpus. Such terms are spans of the kind ``term`` wherever they occur.
 The sanitised text has a label such as ``[email]`` in place of each span.
 
 Defined results: a null text counts as empty; positions count characters from
@@ -82,20 +82,29 @@ def find_base_spans(docs: DataFrame) -> DataFrame:
 def find_disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """doc_id, copy and terms: the disclosing terms that each document holds."""
     spark = docs.sparkSession
-    entity = find_base_spans(docs).select("text", F.explode("base").alias("span"))
+    entity = find_base_spans(docs).select("copy", "text", F.explode("base").alias("span"))
     start = F.greatest(F.col("span.start") - CONTEXT, F.lit(0))
     around = F.concat_ws(" | ", F.substring("text", start + 1, F.col("span.start") - start),
                          F.substring("text", F.col("span.stop") + 1, F.lit(CONTEXT)))
-    near = entity.select(F.xxhash64("span.value").alias("entity"), around.alias("around")).distinct().select(
+    entities = save_table(spark, entity.select("copy", F.xxhash64("span.value").alias("entity"), around.alias("around")),
+                          "entities")
+    near = entities.select("entity", "around").distinct().select(
         "entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term"))
     terms = save_table(spark, near.groupBy("entity", "term").agg(F.count("*").alias("contexts"))
                        .where(F.col("contexts") >= CONTEXTS), "terms-near-entities")
 
     words = docs.select("doc_id", "copy", F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term"))
-    counts = _among(words, terms).groupBy("term").agg(F.count("*").alias("documents"))
-    entities = terms.groupBy("term").agg(F.max("contexts").alias("with_entity"))
-    telling = save_table(spark, entities.join(counts, "term").where(
-        F.col("with_entity") >= disclosure * F.col("documents")).select("term"), "disclosing-terms")
+    holders = save_table(spark, _among(words, terms).select("copy", "term").distinct(), "texts-with-terms")
+    named = entities.select("copy", "entity").distinct()
+    # A term in too many texts for its entity can't disclose it: that keeps common words out of the join by text.
+    possible = save_table(spark, terms.join(holders.groupBy("term").agg(F.count("*").alias("texts")), "term").join(
+        named.groupBy("entity").agg(F.count("*").alias("named")), "entity").where(
+        F.col("named") >= disclosure * F.col("texts")).select("entity", "term", "texts"), "possible-terms")
+    both = (holders.join(possible.select("term").distinct(), "term", "left_semi")
+            .join(named.join(possible.select("entity").distinct(), "entity", "left_semi"), "copy")
+            .join(possible, ["entity", "term"]).groupBy("entity", "term", "texts").agg(F.count("*").alias("with_entity")))
+    telling = save_table(spark, both.where(F.col("with_entity") >= disclosure * F.col("texts")).select("term").distinct(),
+                         "disclosing-terms")
     return _among(words, telling).join(telling, "term").groupBy("doc_id", "copy").agg(
         F.array_sort(F.collect_set("term")).alias("terms"))
 

@@ -118,6 +118,17 @@ def test_private_data(spark):
     assert {r.text for r in sanitise(found).collect()} == {"Ask [email] or [phone], card [card], host 10.0.0.300.", ""}
 
 
+def test_disclosing_terms_are_counted_in_distinct_texts(spark):
+    # Made-up addresses. One text of "falconer" is copied often; "common" surrounds an address in one long text only.
+    far = " and so on" * 20
+    texts = [f"{w} falconer ann@mail.example.com" for w in ("ask", "tell")] + ["call falconer ann@mail.example.com"] * 20
+    texts += [" ".join(f"common {i} bob@mail.example.com{far}" for i in range(9))] + [f"common {i}" for i in range(8)]
+    texts += [f"{i} harbour {'' if i < 3 else far} eve@mail.example.com" for i in range(9)]
+    found = find_private_spans(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS))
+    terms = {s.value for r in found.collect() for s in r.spans if s.kind == "term"}
+    assert {"falconer", "harbour"} <= terms and "common" not in terms
+
+
 def test_vectors(spark):
     random = np.random.default_rng(1).standard_normal((40, 12))
     random[20:30] = random[:10] + 0.05 * random[20:30]
