@@ -292,7 +292,7 @@ def outcome_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_report(spark: SparkSession, base: str) -> DataFrame:
-    """The nested run report of both URL harvests, one row per job."""
+    """The run report of both URL harvests, one row per attempted URL."""
     col = R.url_report(run_url_column_harvest(spark, base), "url_column", "seq", "id")
     lst = R.url_report(run_url_list_harvest(spark, base), "url_list", "line_id", None)
     return col.unionByName(lst)

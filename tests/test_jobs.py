@@ -16,6 +16,7 @@ from compare import assert_same, duck, duck_rows, spark_rows
 from conftest import data_dir
 from postreel import schemas
 from postreel.operators import archive as A
+from postreel.operators import reports
 from postreel.operators.fetch import RecordedTransport
 from postreel.plans import archive_jobs, harvest, harvest_jobs, reference_sql
 from postreel.sources import tables
@@ -326,3 +327,16 @@ def test_archive_stream_keeps_each_record_once_when_pages_arrive_out_of_order(sp
     batches = spark.read.parquet(paths.sink).select("batch_id", "page_id").collect()
     first_batch_pages = [r.page_id for r in batches if r.batch_id == 0]
     assert first_batch_pages and min(first_batch_pages) > max(r.page_id for r in batches if r.batch_id == 3)
+
+
+def test_url_report_is_one_line_per_url_in_input_order(spark, scratch_dir):
+    outcomes = spark.range(300).repartition(5).selectExpr(
+        "id AS seq", "concat('https://suno.com/', id) AS url", "string(id) AS id",
+        "CASE id % 3 WHEN 0 THEN 'skipped' WHEN 1 THEN 'failed' ELSE 'success' END AS status", "string(null) AS filepath")
+    folder = os.path.join(scratch_dir, "report")
+    reports.write_report(reports.url_report(outcomes, "url_column", "seq", "id"), folder)
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    rows = [json.loads(line) for name in files for line in open(os.path.join(folder, name))]
+    assert [r["position"] for r in rows] == [i for i in range(300) if i % 3]
+    assert rows[0] == {"job": "url_column", "position": 1, "url": "https://suno.com/1", "id": "1", "status": "failed",
+                       "filepath": None}
