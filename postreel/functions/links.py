@@ -33,11 +33,11 @@ NO_POST_LINK = "No Reddit URL"
 def unify_domain(c: Column | str) -> Column:
     """Lower-case, strip, and fold aliases; missing or blank gives `N/A`.
 
-    The `N/A` marker itself maps to `N/A`, so the result is idempotent.
+    A domain written `N/A` is a value like any other and gives `n/a`.
     """
     d = F.lower(strip_space(c))
     return (
-        F.when(d.isNull() | d.isin("", NO_DOMAIN.lower()), F.lit(NO_DOMAIN))
+        F.when(d.isNull() | (d == ""), F.lit(NO_DOMAIN))
         .when(d.isin(*YOUTUBE_ALIASES), F.lit("youtube.com"))
         .when(d.isin(*SOUNDCLOUD_ALIASES), F.lit("soundcloud.com"))
         .when(d.isin(*TWITTER_ALIASES), F.lit("twitter.com"))

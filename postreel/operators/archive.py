@@ -133,6 +133,21 @@ def _is_real_date(s: Column) -> Column:
     return s.rlike(DATE_TEXT) & parsed.isNotNull() & (F.year(parsed) >= 1)
 
 
+def invalid_type() -> Column:
+    return ~F.coalesce(F.col("entity_type").isin(*ENTITY_TYPES), F.lit(False))
+
+
+def too_short() -> Column:
+    return F.coalesce(F.char_length("name"), F.lit(0)) < MIN_NAME_CODE_POINTS
+
+
+def bad_date() -> Column:
+    """A start or end date that is given but is no real date."""
+    sd, ed = F.col("start_date"), F.col("end_date")
+    return ((sd.isNotNull() & ~F.coalesce(_is_real_date(sd), F.lit(False)))
+            | (ed.isNotNull() & ~F.coalesce(_is_real_date(ed), F.lit(False))))
+
+
 def validate_entities(requests: DataFrame, ent_records: DataFrame) -> DataFrame:
     """Check every export request; adds ``status`` and the entity's figures.
 
@@ -144,15 +159,10 @@ def validate_entities(requests: DataFrame, ent_records: DataFrame) -> DataFrame:
     wanted = ent_records.join(keys, ENTITY_KEY, "left_semi")
     profile = entity_profile(wanted)
     joined = requests.join(profile, ENTITY_KEY, "left")
-    et, name = F.col("entity_type"), F.col("name")
-    sd, ed = F.col("start_date"), F.col("end_date")
-    bad_date = (sd.isNotNull() & ~F.coalesce(_is_real_date(sd), F.lit(False))) | \
-               (ed.isNotNull() & ~F.coalesce(_is_real_date(ed), F.lit(False)))
-    status = (F.when(~F.coalesce(et.isin(*ENTITY_TYPES), F.lit(False)), F.lit(STATUS_INVALID_TYPE))
-              .when(F.coalesce(F.char_length(name), F.lit(0)) < MIN_NAME_CODE_POINTS,
-                    F.lit(STATUS_TOO_SHORT))
+    status = (F.when(invalid_type(), F.lit(STATUS_INVALID_TYPE))
+              .when(too_short(), F.lit(STATUS_TOO_SHORT))
               .when(F.col("n_posts").isNull(), F.lit(STATUS_NOT_FOUND))
-              .when(bad_date, F.lit(STATUS_BAD_DATE))
+              .when(bad_date(), F.lit(STATUS_BAD_DATE))
               .otherwise(F.lit(STATUS_OK)))
     return joined.withColumn("status", status)
 
@@ -161,15 +171,20 @@ def _day_start_ms(date_text: Column) -> Column:
     return F.unix_date(F.try_to_date(date_text, "yyyy-MM-dd")).cast("bigint") * F.lit(MS_PER_DAY)
 
 
-def entity_time_bounds(validated: DataFrame) -> DataFrame:
-    """Epoch-millisecond ``[start_ms, end_ms)`` of each ``ok`` request, in UTC.
+def range_bounds(earliest_s: Column) -> tuple[Column, Column]:
+    """Epoch-millisecond start and end of a request's dates, in UTC.
 
     Without a start date the range starts at midnight of the entity's first
     record's day; without an end date it is open (null).
     """
-    earliest_day = F.floor(F.col("earliest_s") / F.lit(SECONDS_PER_DAY)).cast("bigint") * F.lit(MS_PER_DAY)
+    earliest_day = F.floor(earliest_s / F.lit(SECONDS_PER_DAY)).cast("bigint") * F.lit(MS_PER_DAY)
     start = F.when(F.col("start_date").isNotNull(), _day_start_ms(F.col("start_date"))).otherwise(earliest_day)
-    end = F.when(F.col("end_date").isNotNull(), _day_start_ms(F.col("end_date")))
+    return start, F.when(F.col("end_date").isNotNull(), _day_start_ms(F.col("end_date")))
+
+
+def entity_time_bounds(validated: DataFrame) -> DataFrame:
+    """The range ``[start_ms, end_ms)`` of each ``ok`` request; see ``range_bounds``."""
+    start, end = range_bounds(F.col("earliest_s"))
     return (validated.filter(F.col("status") == STATUS_OK)
             .withColumn("start_ms", start).withColumn("end_ms", end))
 

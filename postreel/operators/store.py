@@ -5,23 +5,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postreel.functions import safe_name
 from postreel.operators.keys import spread_null_key
 
 
+def is_present() -> Column:
+    """A listed file that a harvest can reuse: not empty, hidden or temporary."""
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    return (F.col("length") > 0) & ~name.startswith(".") & ~name.startswith("_")
+
+
 def present_files(listing: DataFrame) -> DataFrame:
     """Files that count as present: non-empty, and not hidden or temporary.
 
     Adds ``folder`` (first path segment), ``file_name`` (after the last
     ``/``) and ``stem`` (file name up to its first ``.``).
     """
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
     return (listing
-            .withColumn("file_name", name)
-            .filter((F.col("length") > 0) & ~name.startswith(".") & ~name.startswith("_"))
+            .filter(is_present())
+            .withColumn("file_name", F.regexp_extract("path", r"([^/]*)$", 1))
             .withColumn("folder", F.split("path", "/").getItem(0))
             .withColumn("stem", F.split("file_name", r"\.", 2).getItem(0)))
 

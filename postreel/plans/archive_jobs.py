@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from postreel.functions import created_seconds
 from postreel.operators import archive as A
 from postreel.operators import pages as G
+from postreel.operators.threads import comments_without_post, current_comments, discussion_threads
 from postreel.session import run_folder, save_table, ship_package
 from postreel.sources import tables
 from postreel.sources.archive_api import ArchiveSearchSource, register_source
@@ -183,6 +184,18 @@ def dense_seconds_query(spark: SparkSession, base: str) -> DataFrame:
 
 # --- live archive source -----------------------------------------------------
 
+def read_service(spark: SparkSession, requests: list[dict], slices: int = 1, **options: str) -> DataFrame:
+    """Every record the archive service returns for ``requests``, as the
+    ``archive_search`` source yields it."""
+    ship_package(spark)
+    register_source(spark)
+    reader = (spark.read.format(ArchiveSearchSource.name())
+              .option("requests", json.dumps(requests)).option("slices", str(slices)))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1,
                       **options: str) -> DataFrame:
     """Page the archive search service for ``requests`` on the executors.
@@ -192,13 +205,7 @@ def live_archive_scan(spark: SparkSession, requests: list[dict], slices: int = 1
     the transport (see ``sources.archive_api``). Returns each stream's records
     once (first occurrence), with records lacking a time left out.
     """
-    ship_package(spark)
-    register_source(spark)
-    reader = (spark.read.format(ArchiveSearchSource.name())
-              .option("requests", json.dumps(requests)).option("slices", str(slices)))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    rows = reader.load()
+    rows = read_service(spark, requests, slices, **options)
     first = F.min_by(F.struct("created_s", "page_no", "pos"), F.struct("page_no", "pos"))
     return (rows.filter(F.col("created_s").isNotNull() & F.col("id").isNotNull())
             .groupBy(*G.STREAM_KEY, "id").agg(first.alias("_f"))
@@ -307,46 +314,6 @@ def export_archive(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     return Export(folder, run, validated, exported, progress)
 
 
-def export_from_service(spark: SparkSession, requests: list[dict], folder: str, append: bool = False,
-                        slices: int = 1, elapsed_s: float = DEFAULT_ELAPSED_S, **options: str) -> DataFrame:
-    """Export requests straight from the archive search service.
-
-    ``requests`` are checked requests with their ranges (``entity_type, name,
-    kind, start_ms, end_ms``); executors page through them (``slices`` per
-    request) and the records are written as in ``export_archive``: the
-    partitioned archive under ``<folder>/archive/``, and under a new
-    ``<folder>/runs/<run id>/`` the exported rows, the quarantine of records
-    without a time, and progress per stream. Returns the exported rows.
-    """
-    run = os.path.join(folder, "runs", uuid.uuid4().hex[:16])
-    ship_package(spark)
-    register_source(spark)
-    reader = (spark.read.format(ArchiveSearchSource.name())
-              .option("requests", json.dumps(requests)).option("slices", str(slices)))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    paged = os.path.join(run, "paged")
-    reader.load().write.mode("errorifexists").parquet(paged)
-    rows = spark.read.parquet(paged)
-    rows.filter(F.col("created_s").isNull() | F.col("id").isNull()) \
-        .write.mode("errorifexists").parquet(os.path.join(run, "quarantine"))
-    first = F.min_by(F.struct("created_s", "record"), F.struct("page_no", "pos"))
-    exported_dir = os.path.join(run, "exported")
-    (rows.filter(F.col("created_s").isNotNull() & F.col("id").isNotNull())
-     .groupBy(*G.STREAM_KEY, "id").agg(first.alias("_f"))
-     .select(*G.STREAM_KEY, "id", "_f.created_s", "_f.record")
-     .write.mode("errorifexists").parquet(exported_dir))
-    exported = spark.read.parquet(exported_dir)
-    requested = spark.createDataFrame([(r["entity_type"], r["name"], r["kind"]) for r in requests],
-                                      "entity_type string, name string, kind string")
-    write_archive(exported, requested, os.path.join(folder, "archive"), append=append)
-    (exported.groupBy(*G.STREAM_KEY)
-     .agg(F.count(F.lit(1)).alias("n_items"), F.max("created_s").alias("latest_s"))
-     .withColumn("rate", F.col("n_items").cast("double") / F.lit(max(1.0, float(elapsed_s))))
-     .write.mode("errorifexists").parquet(os.path.join(run, "progress")))
-    return exported
-
-
 def export_archive_query(spark: SparkSession, base: str) -> DataFrame:
     """Run an export of every request into a new folder; return its rows."""
     job = export_archive(spark, tables.posts(spark, base), tables.comments(spark, base),
@@ -378,6 +345,16 @@ def upsert_archive_query(spark: SparkSession, base: str) -> DataFrame:
     return out.select(*cols)
 
 
+def discussion_threads_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived post with its comments; comments whose post is not in the
+    archive are reported under a new folder."""
+    posts = tables.posts(spark, base)
+    comments = save_table(spark, current_comments(tables.comments(spark, base)), "current-comments")
+    comments_without_post(posts, comments).write.mode("errorifexists").parquet(
+        os.path.join(run_folder(spark, "discussion-threads"), "comments_without_post"))
+    return discussion_threads(posts, comments)
+
+
 def read_posts(spark: SparkSession, posts: DataFrame, quarantine_dir: str) -> DataFrame:
     """Posts with ``created_s``, ``created_at`` and ``fallback_url``.
 

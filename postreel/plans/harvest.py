@@ -222,8 +222,7 @@ def harvest_url_list(spark: SparkSession, lines: DataFrame, listing: DataFrame,
     rows = (screened.withColumn("seq", F.col("line_id"))
             .withColumn("screened", F.col("skip_reason").isNull())
             .withColumn("song_id", sid)
-            .withColumn("target_path", F.when(F.col("song_id").isNotNull(),
-                                              F.concat(F.lit("suno/"), F.col("song_id"), F.lit(".mp3"))))
+            .withColumn("target_path", song_file())
             .withColumn("fetch_url", song_cdn_url("song_id")))
     out = (_song_outcomes(spark, rows, listing, transport, store_root,
                           os.path.join(output_dir, "outcomes") if output_dir else None)
@@ -233,6 +232,42 @@ def harvest_url_list(spark: SparkSession, lines: DataFrame, listing: DataFrame,
     return out
 
 
+def song_links(records: DataFrame, lines: DataFrame, url_field: str = "url") -> DataFrame:
+    """Every song-site link of a table's URL column and of URL lists, as ``source``
+    (``posts`` or ``lists``), ``url`` and ``song_id`` (null if the link names none)."""
+    posted = P.filter_song_urls(records, url_field).select(F.lit("posts").alias("source"), F.col(url_field).alias("url"))
+    listed = (screen_url_list(read_url_list(lines)).filter(F.col("skip_reason").isNull())
+              .select(F.lit("lists").alias("source"), "url"))
+    return posted.unionByName(listed).withColumn("song_id", song_id_strict("url"))
+
+
+def song_file(song_id: str = "song_id"):
+    """The file of a song in the library: one per song, whoever linked it."""
+    return F.concat(F.lit("suno/"), F.col(song_id), F.lit(".mp3"))
+
+
+def harvest_song_library(spark: SparkSession, links: DataFrame, listing: DataFrame | None, transport,
+                         store_root: str, output_dir: str | None = None) -> DataFrame:
+    """Fetch every linked song once, into one file named by its id.
+
+    ``links`` come from ``song_links``. Returns one row per song: ``song_id,
+    n_post_links, n_list_links, status, filepath, reused``. With ``output_dir`` the
+    links that name no song are reported there, with how often each occurs.
+    """
+    listing = store_listing(spark, listing, store_root)
+    if output_dir:
+        (links.filter(F.col("song_id").isNull()).groupBy("source", "url").agg(F.count(F.lit(1)).alias("n_links"))
+         .write.mode("errorifexists").parquet(os.path.join(output_dir, "links_without_song")))
+    songs = (links.filter(F.col("song_id").isNotNull()).groupBy("song_id")
+             .agg(F.count_if(F.col("source") == "posts").alias("n_post_links"),
+                  F.count_if(F.col("source") == "lists").alias("n_list_links"))
+             .withColumn("seq", F.col("song_id")).withColumn("screened", F.lit(True))
+             .withColumn("target_path", song_file()).withColumn("fetch_url", song_cdn_url("song_id")))
+    out = _song_outcomes(spark, songs, listing, transport, store_root,
+                         os.path.join(output_dir, "outcomes") if output_dir else None)
+    return out.select("song_id", "n_post_links", "n_list_links", "status", "filepath", "reused")
+
+
 def _write_url_reports(spark: SparkSession, out: DataFrame, job: str, order: str,
                        id_col: str | None, output_dir: str) -> DataFrame:
     """Save the outcome rows once, then write the summary and the report from them."""
@@ -240,5 +275,5 @@ def _write_url_reports(spark: SparkSession, out: DataFrame, job: str, order: str
     out.write.mode("errorifexists").parquet(saved)
     out = spark.read.parquet(saved)
     R.outcome_summary(out, job).write.mode("errorifexists").json(os.path.join(output_dir, "summary"))
-    R.write_report(R.url_report(out, job, order, id_col), os.path.join(output_dir, "report"))
+    R.write_report(out, order, id_col, os.path.join(output_dir, "report"))
     return out

@@ -23,6 +23,7 @@ from postreel.operators import reports as R
 from postreel.operators import store as S
 from postreel.operators.fetch import RecordedTransport
 from postreel.plans import harvest as H
+from postreel.plans.store_audit import audit_store
 from postreel.session import run_folder
 from postreel.sources import tables
 
@@ -292,7 +293,20 @@ def outcome_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_report(spark: SparkSession, base: str) -> DataFrame:
-    """The run report of both URL harvests, one row per attempted URL."""
+    """The run report of both URL harvests, one row per job."""
     col = R.url_report(run_url_column_harvest(spark, base), "url_column", "seq", "id")
     lst = R.url_report(run_url_list_harvest(spark, base), "url_list", "line_id", None)
     return col.unionByName(lst)
+
+
+def harvest_song_library(spark: SparkSession, base: str) -> DataFrame:
+    """Every song linked in posts or URL lists, fetched once into the library."""
+    folder = run_folder(spark, "song-library")
+    links = H.song_links(_posts(spark, base), tables.url_lines(spark, base))
+    return H.harvest_song_library(spark, links, _listing(spark, base), _transport(spark, base),
+                                  os.path.join(folder, "media"), os.path.join(folder, "run"))
+
+
+def audit_media_store(spark: SparkSession, base: str) -> DataFrame:
+    """What can be deleted from the media store, and how many harvests use the rest."""
+    return audit_store(_listing(spark, base), _posts(spark, base), tables.url_lines(spark, base))

@@ -67,6 +67,38 @@ URL_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+EXPORT_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("entity_type", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("take_posts", T.BooleanType()),
+    T.StructField("take_comments", T.BooleanType()),
+    T.StructField("start_date", T.StringType()),
+    T.StructField("end_date", T.StringType()),
+])
+
+SERVICE_LOOKUPS = T.StructType([
+    T.StructField("lookup_id", T.LongType()),
+    T.StructField("lookup", T.StringType()),
+    T.StructField("entity_type", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+SLICE_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("entity_type", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("after_ms", T.LongType()),
+    T.StructField("before_ms", T.LongType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 MEDIA_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("length", T.LongType()),
@@ -90,11 +122,11 @@ TABLES = {
     "url_lines": URL_LINES,
     "media_files": MEDIA_FILES,
     "http_responses": HTTP_RESPONSES,
+    "export_requests": EXPORT_REQUESTS,
+    "service_lookups": SERVICE_LOOKUPS,
+    "slice_pages": SLICE_PAGES,
 }
 
-# One search response as the archive returns it: records stay raw JSON text.
-SEARCH_RESPONSE = "data ARRAY<STRING>, error STRING, _corrupt STRING"
-
 # The record fields the archive jobs read; everything else passes through raw.
 ARCHIVE_RECORD = "id STRING, created_utc STRING"
 

@@ -6,10 +6,13 @@ parallel, oldest first, and the driver only plans. A task asks for records
 after a cursor, yields the page, and moves the cursor to the last second it
 saw, asking that second again so records sharing it across a page break are
 neither lost nor repeated (ids already yielded at the boundary are dropped).
-A time cursor cannot page within a second. If a full page lies in one second,
-more records may follow there, so the task fails and names the request and the
-second; with ``dense=report`` it goes on and yields a row without an id whose
-``record`` is ``{"dense_second": <second>}``.
+A time cursor cannot page within a second, and the service chooses the page
+size. So a page that lies in one second is only taken as whole if this slice had
+a longer page. If not, the second is asked for again from its end: pages that
+meet hold all of it. Pages that don't meet leave records between them, so the
+task fails and names the request and the second; with ``dense=report`` it goes
+on and yields a row without an id whose ``record`` is ``{"dense_second":
+<second>}``.
 Records past the slice end are clipped. A failed request (HTTP status other
 than 200, a body that is not JSON, or a non-empty ``error``) is retried after
 a pause that grows by one step per failure; after ``max_retries`` retries in a
@@ -33,8 +36,6 @@ Options:
   ``recorded_path``;
 * ``max_retries`` (default 10), ``retry_pause`` (seconds per step, default
   1.0), ``timeout`` (seconds);
-* ``full_page``: the fewest records that a page with a successor holds
-  (default 100, the lower end of the service's automatic page size);
 * ``dense``: ``fail`` (default) or ``report``;
 * as a stream: ``lag_ms`` (default five minutes) and ``until_ms``.
 """
@@ -44,7 +45,7 @@ from __future__ import annotations
 import json
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal, InvalidOperation
 
 from pyspark import cloudpickle
@@ -95,18 +96,40 @@ class HttpArchiveTransport:
         self.session = requests.Session()
 
     def get(self, req: SliceRequest, after_ms: int) -> tuple[int, str]:
-        params = {req.entity_type: req.name, "limit": "auto", "sort": "asc", "after": str(after_ms)}
-        if req.hi_ms is not None:
-            params["before"] = str(req.hi_ms)
+        return self._ask(f"{req.kind}/search", _search(req, after_ms, req.hi_ms, "asc"))
+
+    def get_newest(self, req: SliceRequest, second: int) -> tuple[int, str]:
+        """A page of one second's records, newest first."""
+        return self._ask(f"{req.kind}/search", _search(req, second * 1000 - 1, (second + 1) * 1000, "desc"))
+
+    def lookup(self, question: str, entity_type: str, name: str) -> tuple[int, str]:
+        """The time of a name's first record (``earliest``) or facts about it (``info``)."""
+        path = "utils/min" if question == "earliest" else LOOKUP_PATHS[entity_type]
+        return self._ask(path, {entity_type: name})
+
+    def _ask(self, path: str, params: dict) -> tuple[int, str]:
         try:
-            r = self.session.get(f"{self.base_url}/api/{req.kind}/search", params=params, timeout=self.timeout)
+            r = self.session.get(f"{self.base_url}/api/{path}", params=params, timeout=self.timeout)
         except Exception as exc:  # a broken connection is a failed attempt
             return 0, f"connection: {type(exc).__name__}"
         return r.status_code, r.text
 
 
+# Where the service describes a community or a user.
+LOOKUP_PATHS = {"subreddit": "subreddits/search", "author": "users/search"}
+
+
+def _search(req: SliceRequest, after_ms: int, before_ms: int | None, sort: str) -> dict:
+    params = {req.entity_type: req.name, "limit": "auto", "sort": sort, "after": str(after_ms)}
+    return params if before_ms is None else {**params, "before": str(before_ms)}
+
+
 class RecordedArchiveTransport:
-    """Replays the saved responses of one request chain in receive order."""
+    """Replays the saved responses of one request chain in receive order.
+
+    Nothing further can be asked, so its pages count as whole."""
+
+    replays = True
 
     def __init__(self, path: str, req: SliceRequest):
         import pyarrow.dataset as ds
@@ -149,7 +172,6 @@ class SourceSettings:
         self.max_retries = int(options.get("max_retries", "10"))
         self.retry_pause = float(options.get("retry_pause", "1.0"))
         self.timeout = float(options.get("timeout", "60"))
-        self.full_page = int(options.get("full_page", "100"))
         self.report_dense = options.get("dense", "fail") == "report"
 
     def open(self, req: SliceRequest):
@@ -158,10 +180,11 @@ class SourceSettings:
         return HttpArchiveTransport(self.base_url, self.timeout)
 
 
-def _fetch(settings: SourceSettings, transport, req: SliceRequest, after_ms: int) -> list:
+def _fetch(settings: SourceSettings, ask: Callable[[SliceRequest, int], tuple[int, str]], req: SliceRequest,
+           after_ms: int) -> list:
     failures = 0
     while True:
-        status, text = transport.get(req, after_ms)
+        status, text = ask(req, after_ms)
         records = _page_records(status, text)
         if records is not None:
             return records
@@ -183,14 +206,39 @@ def _neighbour_time(secs_of: list, pos: int) -> int | None:
     return None
 
 
+def _record_id(record) -> str | None:
+    rid = record.get("id") if isinstance(record, dict) else None
+    return None if rid is None else str(rid)
+
+
+def rest_of_second(settings: SourceSettings, transport, req: SliceRequest, second: int,
+                   page: list) -> list | None:
+    """The records of ``second`` that ``page``, read from its start, lacks.
+
+    None if records may lie between the pages from either end, or if the service
+    gives both in the same order, which tells nothing about the rest."""
+    if getattr(transport, "replays", False):
+        return []
+    if not hasattr(transport, "get_newest"):
+        return None
+    oldest = [_record_id(r) for r in page]
+    newest = [r for r in _fetch(settings, transport.get_newest, req, second)
+              if isinstance(r, dict) and record_seconds(r.get("created_utc")) == second]
+    ids = [_record_id(r) for r in newest]
+    if not set(ids) & set(oldest) or (len(ids) > 1 and ids == oldest):
+        return None
+    return [r for r in newest if _record_id(r) not in set(oldest)]
+
+
 def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> Iterator[tuple]:
     """Page through one slice, oldest first, yielding each record once."""
     transport = transport or settings.open(req)
     after = req.lo_ms - 1
     boundary: set[str] = set()
     page_no = 0
+    longest = 0
     while True:
-        records = _fetch(settings, transport, req, after)
+        records = _fetch(settings, transport.get, req, after)
         if not records:
             return
         secs_of = [record_seconds(r.get("created_utc")) if isinstance(r, dict) else None for r in records]
@@ -200,8 +248,7 @@ def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> I
         for pos, rec in enumerate(records):
             if not isinstance(rec, dict):
                 continue
-            rid = rec.get("id")
-            rid = None if rid is None else str(rid)
+            rid = _record_id(rec)
             secs = secs_of[pos]
             # A record without a time is placed by its nearest timed neighbour
             # on the page, so it falls into exactly one slice or window.
@@ -231,16 +278,21 @@ def page_slice(settings: SourceSettings, req: SliceRequest, transport=None) -> I
         next_after = last * 1000 - 1
         if next_after <= after:
             # The page asked for this second and holds nothing later.
-            if len(records) >= settings.full_page:
+            rest = [] if len(records) < longest else rest_of_second(settings, transport, req, last, records)
+            if rest is None:
                 if not settings.report_dense:
                     raise RuntimeError(f"second {last} of {req.entity_type}/{req.name}/{req.kind} may hold more "
                                        f"records than a page ({len(records)})")
                 yield (req.entity_type, req.name, req.kind, page_no, len(records), None, last,
                        json.dumps({"dense_second": last}))
+            for pos, rec in enumerate(rest or [], len(records)):
+                yield (req.entity_type, req.name, req.kind, page_no, pos, _record_id(rec), last,
+                       json.dumps(rec, ensure_ascii=False, default=str))
             next_after = last * 1000 + 999
         boundary = {str(r.get("id")) for r in records
                     if isinstance(r, dict) and record_seconds(r.get("created_utc")) == last} | fresh
         after = next_after
+        longest = max(longest, len(records))
         page_no += 1
 
 

@@ -55,6 +55,18 @@ def http_responses(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "http_responses")
 
 
+def export_requests(spark: SparkSession, base: str) -> DataFrame:
+    return load(spark, base, "export_requests")
+
+
+def service_lookups(spark: SparkSession, base: str) -> DataFrame:
+    return load(spark, base, "service_lookups")
+
+
+def slice_pages(spark: SparkSession, base: str) -> DataFrame:
+    return load(spark, base, "slice_pages")
+
+
 def stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of its files, oldest first.
 

@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("posts", "comments", "entities", "search_pages", "url_lines", "media_files", "http_responses")
+TABLES = ("posts", "comments", "entities", "search_pages", "url_lines", "media_files", "http_responses",
+          "export_requests", "service_lookups", "slice_pages")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -27,6 +27,10 @@ class FakeService:
         out = [r for r in self.records if after_ms < r["created_utc"] * 1000 < hi][: self.page]
         return 200, json.dumps({"data": out})
 
+    def get_newest(self, req, second):
+        out = [r for r in reversed(self.records) if r["created_utc"] == second][: self.page]
+        return 200, json.dumps({"data": out})
+
 
 def run(service, requests, slices=1, max_retries=10, **options):
     reader = ArchiveSearchReader({"requests": json.dumps(requests), "slices": str(slices),
@@ -72,14 +76,33 @@ def test_eleventh_failure_in_a_row_fails_the_task():
 
 
 def test_a_second_with_more_records_than_a_page_is_never_skipped_silently():
-    recs = [{"id": f"d{i}", "created_utc": 200} for i in range(5)] + [{"id": "after", "created_utc": 201}]
+    recs = [{"id": f"d{i}", "created_utc": 200} for i in range(7)] + [{"id": "after", "created_utc": 201}]
     req = [{"entity_type": "author", "name": "u", "kind": "comments", "start_ms": 0, "end_ms": None}]
     with pytest.raises(RuntimeError, match="second 200 of author/u/comments"):
-        run(FakeService(recs, page=3), req, full_page="3")
-    rows = run(FakeService(recs, page=3), req, full_page="3", dense="report")
+        run(FakeService(recs, page=3), req)
+    rows = run(FakeService(recs, page=3), req, dense="report")
     assert [r[5] for r in rows] == ["d0", "d1", "d2", None, "after"]
     assert json.loads(rows[3][7]) == {"dense_second": 200}
-    assert len(run(FakeService(recs, page=10), req, full_page="10")) == 6
+    assert len(run(FakeService(recs, page=10), req)) == 8
+
+
+def test_a_dense_second_is_read_from_both_ends():
+    recs = [{"id": f"d{i}", "created_utc": 200} for i in range(5)] + [{"id": "after", "created_utc": 201}]
+    req = [{"entity_type": "author", "name": "u", "kind": "comments", "start_ms": 0, "end_ms": None}]
+    rows = run(FakeService(recs, page=3), req)
+    assert sorted(r[5] for r in rows) == ["after", "d0", "d1", "d2", "d3", "d4"]
+
+
+def test_a_service_that_only_answers_in_one_order_never_loses_records_silently():
+    class OneOrder(FakeService):
+        def get_newest(self, req, second):
+            return 200, json.dumps({"data": [r for r in self.records if r["created_utc"] == second][: self.page]})
+
+    recs = [{"id": f"d{i}", "created_utc": 200} for i in range(4)]
+    req = [{"entity_type": "author", "name": "u", "kind": "posts", "start_ms": 0, "end_ms": None}]
+    with pytest.raises(RuntimeError, match="second 200"):
+        run(OneOrder(recs, page=3), req)
+    assert [r[5] for r in run(OneOrder(recs[:1], page=3), req)] == ["d0"]
 
 
 def test_a_request_added_at_a_restart_gets_its_whole_history():

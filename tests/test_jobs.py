@@ -18,7 +18,7 @@ from postreel import schemas
 from postreel.operators import archive as A
 from postreel.operators import reports
 from postreel.operators.fetch import RecordedTransport
-from postreel.plans import archive_jobs, harvest, harvest_jobs, reference_sql
+from postreel.plans import archive_jobs, harvest, harvest_jobs, reference_sql, service_export
 from postreel.sources import tables
 from postreel.sources.archive_files import read_archive
 from postreel.streaming import archive_stream as S
@@ -251,16 +251,27 @@ def test_ordered_windows_are_bucketed(spark, name):
     assert sum("_bucket" in spec for spec in partition_specs) == 1
 
 
-def test_export_from_service_writes_what_the_source_pages(spark, scratch_dir):
+def test_live_export_writes_what_the_source_pages(spark, scratch_dir):
     base = data_dir("sf0.01")
-    requests = archive_jobs.recorded_requests(spark, base)
+
+    class MadeUpService:
+        """Knows every name; made up for the test."""
+
+        def lookup(self, question, entity_type, name):
+            return 200, json.dumps({"data": "2023-06-01T00:00:00Z" if question == "earliest" else [{}]})
+
+    pages = tables.search_pages(spark, base)
+    requests = (pages.filter("entity_type = 'subreddit'").select("entity_type", "name").distinct()
+                .selectExpr("row_number() OVER (ORDER BY name) AS request_id", "*", "boolean(null) AS take_posts",
+                            "boolean(null) AS take_comments", "string(null) AS start_date", "string(null) AS end_date"))
+    replay = {"transport": "recorded", "retry_pause": "0", "recorded_path": tables.table_path(base, "search_pages")}
     folder = os.path.join(scratch_dir, "live-export")
-    exported = archive_jobs.export_from_service(
-        spark, requests, folder, transport="recorded", retry_pause="0",
-        recorded_path=tables.table_path(base, "search_pages"))
+    export = service_export.export_live(spark, requests, MadeUpService, folder, slices=1, **replay)
+    asked = [r.asDict() for r in export.streams.collect()]
     cols = ["entity_type", "name", "kind", "id", "created_s"]
-    want = spark_rows(archive_jobs.live_archive_scan_query(spark, base).select(*cols), cols)
-    assert_same("export_from_service", spark_rows(exported.select(*cols), cols), want)
+    want = spark_rows(archive_jobs.live_archive_scan(spark, asked, **replay).select(*cols), cols)
+    assert len(want) > 100
+    assert_same("export_live", spark_rows(export.exported.select(*cols), cols), want)
     archive = read_archive(spark, os.path.join(folder, "archive"))
     assert archive.count() == len(want)
     ids = {json.loads(r.record)["id"] for r in archive.select("record").collect()}
@@ -329,14 +340,30 @@ def test_archive_stream_keeps_each_record_once_when_pages_arrive_out_of_order(sp
     assert first_batch_pages and min(first_batch_pages) > max(r.page_id for r in batches if r.batch_id == 3)
 
 
-def test_url_report_is_one_line_per_url_in_input_order(spark, scratch_dir):
+def _joined_report(folder):
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return json.loads("".join(open(os.path.join(folder, name), encoding="utf-8").read() for name in files))
+
+
+def test_report_files_join_into_one_document_in_input_order(spark, scratch_dir):
     outcomes = spark.range(300).repartition(5).selectExpr(
         "id AS seq", "concat('https://suno.com/', id) AS url", "string(id) AS id",
         "CASE id % 3 WHEN 0 THEN 'skipped' WHEN 1 THEN 'failed' ELSE 'success' END AS status", "string(null) AS filepath")
     folder = os.path.join(scratch_dir, "report")
-    reports.write_report(reports.url_report(outcomes, "url_column", "seq", "id"), folder)
-    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
-    rows = [json.loads(line) for name in files for line in open(os.path.join(folder, name))]
-    assert [r["position"] for r in rows] == [i for i in range(300) if i % 3]
-    assert rows[0] == {"job": "url_column", "position": 1, "url": "https://suno.com/1", "id": "1", "status": "failed",
-                       "filepath": None}
+    reports.write_report(outcomes, "seq", "id", folder)
+    report = _joined_report(folder)
+    assert (report["success"], report["failed"], report["skipped"]) == (100, 100, 100)
+    assert [int(r["id"]) for r in report["urls"]] == [i for i in range(300) if i % 3]
+    assert report["urls"][0] == {"url": "https://suno.com/1", "id": "1", "status": "failed", "filepath": None}
+    assert reports.url_report(outcomes, "j", "seq", "id").first().urls[0].url == "https://suno.com/1"
+
+
+def test_report_without_attempts_and_with_repeated_positions(spark, scratch_dir):
+    rows = "seq bigint, url string, id string, status string, filepath string"
+    empty = os.path.join(scratch_dir, "empty")
+    reports.write_report(spark.createDataFrame([], rows), "seq", None, empty)
+    assert _joined_report(empty) == {"success": 0, "failed": 0, "skipped": 0, "urls": []}
+    twice = os.path.join(scratch_dir, "twice")
+    reports.write_report(spark.createDataFrame([(1, "u", "a", "failed", None)] * 2 + [(2, "v", "b", "success", "f")],
+                                               rows), "seq", None, twice)
+    assert [r["url"] for r in _joined_report(twice)["urls"]] == ["u", "u", "v"]
