@@ -25,7 +25,7 @@ def quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that repeat earlier ones, and documents of which nothing is left."""
-    cleaned = clean_lines(docs).where("removed is null or trim(text) <> ''").drop("removed")
+    cleaned = clean_lines(docs, drop_emptied=True)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

@@ -47,7 +47,7 @@ def test_repeated_passages(docs):
 def test_near_lines(spark):
     table = spark.createDataFrame([
         (1, "one two three four five six\nshort line", "x"), (2, "one two three FOUR five six\nkept", "x"),
-        (3, "one two three four five\nshort line", "x"), (4, None, "x"), (5, "", "x"), (None, "a\n\nb", "x")], DOCS)
+        (3, "one two three four five five six\nshort line", "x"), (4, None, "x"), (5, "", "x"), (None, "a\n\nb", "x")], DOCS)
     rows = {r.doc_id: r.text for r in clean_lines(table).collect()}
     assert rows == {1: "one two three four five six\nshort line", 2: "kept", 3: "", 4: None, 5: "", None: "a\n\nb"}
     assert clean_lines(table.limit(0)).count() == 0
@@ -65,10 +65,10 @@ def test_lines_go_for_a_few_letters_only(spark, lines, kept):
     assert sorted(r.doc_id for r in clean_lines(table).where("text <> ''").collect()) == kept
 
 
-def test_added_words_keep_the_order_of_the_others(spark):
-    lines = ["a b e d c f", "a b c d e f", "a b c d e", "to be or to be so", "be or to be so", "to be or to be"]
+def test_an_added_word_makes_another_line_unless_it_repeats_its_neighbour(spark):
+    lines = ["a b e d c f", "a b c d e f", "a b c d e", "to be or to be so", "be or to be so", "to be or to to be so"]
     table = spark.createDataFrame([(i, line, "x") for i, line in enumerate(lines)], DOCS)
-    assert [r.doc_id for r in clean_lines(table).where("text <> ''").orderBy("doc_id").collect()] == [0, 1, 3]
+    assert [r.doc_id for r in clean_lines(table).where("text <> ''").orderBy("doc_id").collect()] == [0, 1, 2, 3, 4]
 
 
 def test_benchmark_passages(spark, docs):
