@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postreel.plans import harvest as H
 from postreel.sources.jsonl import read_records
-from postreel.sources.media_store import list_store
+from postreel.sources.media_store import arrow_uri, list_store
 from postreel.sources.url_lists import read_url_files
 
 
@@ -56,6 +56,11 @@ def test_store_listing(spark, scratch_dir):
     assert list_store(spark, os.path.join(scratch_dir, "missing")).count() == 0
 
 
+def test_store_schemes_of_spark_and_arrow():
+    assert arrow_uri("s3a://bucket/s3a://x") == "s3://bucket/s3a://x"
+    assert arrow_uri("/shared/media") == "/shared/media"
+
+
 def test_harvest_of_a_json_lines_export_with_a_limit(spark, scratch_dir):
     from postreel.operators.fetch import RecordedTransport
 
