@@ -21,6 +21,7 @@ from postreel.operators import reports as R
 from postreel.operators import store as S
 from postreel.operators.fetch import fetch_targets
 from postreel.operators.keys import spread_null_key
+from postreel.operators.songs import song_file
 from postreel.sources.media_store import list_store
 from postreel.session import save_table
 
@@ -241,11 +242,6 @@ def song_links(records: DataFrame, lines: DataFrame, url_field: str = "url") ->
     return posted.unionByName(listed).withColumn("song_id", song_id_strict("url"))
 
 
-def song_file(song_id: str = "song_id"):
-    """The file of a song in the library: one per song, whoever linked it."""
-    return F.concat(F.lit("suno/"), F.col(song_id), F.lit(".mp3"))
-
-
 def harvest_song_library(spark: SparkSession, links: DataFrame, listing: DataFrame | None, transport,
                          store_root: str, output_dir: str | None = None) -> DataFrame:
     """Fetch every linked song once, into one file named by its id.

@@ -7,12 +7,13 @@ import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
 from conftest import data_dir
-from postreel.plans import archive_jobs, harvest_jobs, reference_sql
+from postreel.plans import archive_jobs, harvest_jobs, reference_sql, refresh, song_jobs
 from postreel.streaming import archive_stream, fetch_plan_stream
 
 
 def job(name: str):
     for module, attr in ((harvest_jobs, name), (archive_jobs, f"{name}_query"),
+                         (refresh, f"{name}_query"), (song_jobs, f"{name}_query"),
                          (archive_stream, f"{name}_query"), (fetch_plan_stream, f"{name}_query")):
         fn = getattr(module, attr, None)
         if fn is not None:
