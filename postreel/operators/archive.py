@@ -114,15 +114,17 @@ def entity_count_labels(counts: DataFrame) -> DataFrame:
                          count_label("n_comments").alias("comments_label"))
 
 
-def approx_entity_counts(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_entity_counts(recs: DataFrame, log2_size: int = 14) -> DataFrame:
     """Estimated distinct posts and comments per community.
 
-    HyperLogLog++ sketches merge map-side, so the cost is one small sketch per
-    community and task whatever the volume; at ``rsd=0.01`` the error is about
-    1%. A kind with no records gives an exact 0.
+    Sketches merge map-side, so a community costs one sketch per task whatever
+    its volume; that of a small community holds its few ids and is nearly exact.
+    Large ones have ``2 ** log2_size`` counters, for an error of about 0.7%. A
+    kind with no records gives an exact 0.
     """
     def est(kind: str) -> Column:
-        return F.approx_count_distinct(F.when(F.col("kind") == kind, F.col("id")), rsd).cast("double")
+        sketch = F.hll_sketch_agg(F.when(F.col("kind") == kind, F.col("id")), log2_size)
+        return F.hll_sketch_estimate(sketch).cast("double")
 
     return (recs.filter(F.col("subreddit").isNotNull()).groupBy("subreddit")
             .agg(est("posts").alias("est_posts"), est("comments").alias("est_comments")))

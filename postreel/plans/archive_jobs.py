@@ -151,34 +151,40 @@ def failed_pages_query(spark: SparkSession, base: str) -> DataFrame:
     return G.failed_pages(_parsed_pages(spark, base))
 
 
-def archive_scan(parsed: DataFrame) -> DataFrame:
-    """The record stream of every request, rebuilt from its pages.
+def _read_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The saved responses, read once for every step that follows."""
+    return save_table(spark, G.read_pages(_parsed_pages(spark, base)), "read-pages")
+
+
+def archive_scan(pages: DataFrame) -> DataFrame:
+    """The record stream of every request, rebuilt from pages that ``read_pages`` has read.
 
     A stream whose retry budget ran out fails the task that reads it.
     """
-    scan = G.first_occurrences(G.unpack_pages(parsed))
-    return G.fail_aborted_streams(scan, G.retry_budget(parsed))
+    scan = G.first_occurrences(G.page_records(pages))
+    return G.fail_aborted_streams(scan, G.retry_budget(pages))
 
 
 def archive_scan_query(spark: SparkSession, base: str) -> DataFrame:
     """Each request's records once, without loss or repeats at page breaks;
     records without a time go to a quarantine under a new folder."""
-    parsed = _parsed_pages(spark, base)
-    G.quarantined_records(G.unpack_pages(parsed)).write.mode("errorifexists").parquet(
+    pages = _read_pages(spark, base)
+    G.quarantined_records(G.page_records(pages)).write.mode("errorifexists").parquet(
         os.path.join(run_folder(spark, "archive-scan"), "quarantine"))
-    return archive_scan(parsed).select(*G.STREAM_KEY, "id", "created_s", "page_id")
+    return archive_scan(pages).select(*G.STREAM_KEY, "id", "created_s", "page_id")
 
 
 def retry_budget_check_query(spark: SparkSession, base: str) -> DataFrame:
     """Attempts, failures and the longest failure run of every request stream."""
-    return G.retry_budget(_parsed_pages(spark, base)).select(
+    attempts = _parsed_pages(spark, base).select("page_id", *G.STREAM_KEY, "usable")
+    return G.retry_budget(save_table(spark, attempts, "page-attempts")).select(
         *G.STREAM_KEY, "attempts", "failed", "max_run", "aborted")
 
 
 def dense_seconds_query(spark: SparkSession, base: str) -> DataFrame:
     """Seconds holding more records than any page of their stream."""
-    parsed = _parsed_pages(spark, base)
-    return G.dense_seconds(archive_scan(parsed), G.page_max(parsed)).select(
+    pages = _read_pages(spark, base)
+    return G.dense_seconds(archive_scan(pages), G.page_max(pages)).select(
         *G.STREAM_KEY, "created_s", "n_records", "page_max")
 
 
