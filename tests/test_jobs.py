@@ -120,6 +120,36 @@ def test_export_replaces_only_requested_partitions(spark, scratch_dir):
     assert quarantine.filter(F.col("seq").isNull()).count() == 0
 
 
+def test_more_requests_for_a_name_store_nothing_more(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    posts, comments = tables.posts(spark, base), tables.comments(spark, base)
+    once = spark.createDataFrame([(i, "subreddit", "aitunesmith", *dates) for i, dates in enumerate(
+        [("2024-01-01", "2024-03-01"), ("2024-02-01", "2024-04-01"), ("2024-06-01", None)])],
+        "request_id bigint, entity_type string, name string, start_date string, end_date string")
+    often = once.crossJoin(spark.range(40).withColumnRenamed("id", "n")).withColumn(
+        "request_id", F.col("request_id") + 3 * F.col("n")).drop("n")
+    sizes, jobs = [], []
+    for name, requests in (("once", once), ("often", often)):
+        folder = os.path.join(scratch_dir, name)
+        # Every post comes twice; the files hold it once.
+        jobs.append(archive_jobs.export_archive(spark, posts.unionByName(posts), comments, requests, folder))
+        sizes.append(sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files))
+    assert jobs[0].exported.count() * 40 == jobs[1].exported.count() > 0
+    assert sizes[1] < 1.5 * sizes[0]
+    for job in jobs:
+        want = A.ingest_progress(job.exported).collect()
+        assert sorted(want) == sorted(job.progress.collect())
+        archive = read_archive(spark, os.path.join(job.folder, "archive"))
+        assert archive.count() == job.exported.dropDuplicates(["kind", "seq"]).count()
+
+
+def test_merged_ranges_cover_what_the_requests_cover(spark):
+    asked = [("a", 0, 10), ("a", 5, 20), ("a", 6, 7), ("a", 20, 30), ("a", 40, 50), ("a", 45, None), ("b", 9, 3),
+             ("b", None, 5), ("c", 3, None), ("c", 1, 2)]
+    got = A.merged_ranges(spark.createDataFrame(asked, "name string, start_ms bigint, end_ms bigint"), ["name"])
+    assert sorted(map(tuple, got.collect())) == [("a", 0, 30), ("a", 40, None), ("c", 1, 2), ("c", 3, None)]
+
+
 def test_export_of_posts_leaves_comment_files_alone(spark, scratch_dir):
     base = data_dir("sf0.001")
     posts, comments = tables.posts(spark, base), tables.comments(spark, base)
