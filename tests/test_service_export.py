@@ -133,6 +133,16 @@ def test_slices_that_end_in_failed_attempts_are_reported(spark, scratch_dir):
     assert [tuple(r) for r in export.uncovered.collect()] == [(1, "posts", 0, DAY_MS)]
 
 
+def test_records_are_stored_once_however_many_requests_ask_for_them(spark, scratch_dir):
+    requests, lookups, pages = made_up_answers(spark, [(0, None, 200, [10, 20, 90_000]), (90_000, None, 200, [])])
+    often = requests.drop("request_id").crossJoin(spark.range(50).withColumnRenamed("id", "request_id"))
+    export = service_export.export_saved(spark, often, lookups, pages, scratch_dir)
+    assert export.exported.count() == 100
+    rows = {name: spark.read.parquet(os.path.join(export.run, name)).count() for name in os.listdir(export.run)}
+    assert rows.pop("checked") == rows.pop("streams") == 50
+    assert max(rows.values()) == 2
+
+
 def test_coverage_does_not_depend_on_the_bucket_width(spark):
     pages = spark.createDataFrame(
         [("author", "u", "posts", a, b, True, 0, None) for a, b in [(0, 50), (10, 20), (60, 90), (85, 200), (300, None)]],
