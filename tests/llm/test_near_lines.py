@@ -28,7 +28,8 @@ def is_slip(a, b, common):
         return False
     if len(a) == len(b):
         at = next(i for i in range(len(a)) if a[i] != b[i])
-        return len(a) > 3 and a[at:at + 2] == b[at:at + 2][::-1] and a[at + 2:] == b[at + 2:]
+        swapped = a[at:at + 2] == b[at:at + 2][::-1] and a[at + 2:] == b[at + 2:]
+        return len(a) > 3 and (swapped or a[at + 1:] == b[at + 1:] and (a in common) != (b in common))
     return len(b) > 3 and any(b[:i] + b[i + 1:] == a for i in range(1, len(b)))
 
 
@@ -71,6 +72,11 @@ def test_common_words_are_no_slips_of_each_other(spark):
     assert kept(spark, trial) == list(range(24)) == brute_force(trial)
 
 
+def test_another_letter_in_a_common_word_is_a_slip(spark):
+    lines = [f"number {n} has a letter" for n in "abcdefghijkl"] + ["one lettar here", "one letter here", "one lettir here"]
+    assert kept(spark, lines) == [*range(13), 14] == brute_force(lines)
+
+
 def test_same_lines_go_as_by_brute_force(spark):
     draw = random.Random(11)
     words = ["report", "matter", "letter", "garden", "window", "No", "7", "XIV", "the"]
