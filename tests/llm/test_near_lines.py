@@ -8,6 +8,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from postreel.llm.near_lines import clean_lines
 
 DOCS = "doc_id bigint, text string"
@@ -77,6 +78,13 @@ def test_another_letter_in_a_common_word_is_a_slip(spark):
     assert kept(spark, lines) == [*range(13), 14] == brute_force(lines)
 
 
+def test_the_pipeline_drops_lines_with_a_replaced_letter(spark):
+    common = "\n".join(f"number {n} has a letter" for n in "abcdefghijkl")
+    docs = spark.createDataFrame([(1, common), (2, "one letter here"), (3, "one lettar here\nand more"), (4, "one lettar here")], DOCS)
+    left = corpus_pipeline.lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in left] == [(1, common), (2, "one letter here"), (3, "and more")]
+
+
 def test_same_lines_go_as_by_brute_force(spark):
     draw = random.Random(11)
     words = ["report", "matter", "letter", "garden", "window", "No", "7", "XIV", "the"]
