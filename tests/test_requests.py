@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from postreel.operators import archive as A
+from postreel.plans import archive_jobs
 
 # Made-up archive: one community with two posts (one repeated) and one comment.
 POSTS = [(1, "p1", "1704153600", "tunes", "ann"), (2, "p2", "1704240000.5", "tunes", "bob"),
@@ -55,3 +59,23 @@ def test_time_bounds(spark):
     rows = A.export_rows(A.entity_time_bounds(A.validate_entities(reqs, ent)), ent).collect()
     assert sorted((r.request_id, r.kind, r.seq) for r in rows) == [(1, "posts", 1), (1, "posts", 2),
                                                                    (1, "posts", 3), (3, "posts", 2)]
+
+
+def test_pairs_of_requests_and_records_take_few_bytes(spark, scratch_dir):
+    """One made-up community with 1,500 posts that 2,501 requests name."""
+    def table(file, n, **columns):
+        row = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{file}.parquet")).limit(1)
+        rows = row.crossJoin(spark.range(n).withColumnRenamed("id", "_n"))
+        made = rows.withColumns({c: F.expr(v).cast(row.schema[c].dataType) for c, v in columns.items()}).drop("_n")
+        made.write.parquet(os.path.join(scratch_dir, f"{file}.parquet"))
+
+    table("posts", 1_500, seq="_n", id="sha2(string(_n), 512)", title="sha2(string(-_n), 512)", subreddit="'madeup'", author="null")
+    table("comments", 1, subreddit="'other'", author="null")
+    table("entities", 2_501, request_id="_n", entity_type="'subreddit'", name="'madeup'", start_date="null", end_date="null")
+    out = os.path.join(scratch_dir, "pairs")
+    archive_jobs.filter_entity_query(spark, scratch_dir).write.parquet(out)
+    pairs = spark.read.parquet(out)
+    assert pairs.count() == pairs.distinct().count() == 1_500 * 2_501
+    assert pairs.agg(F.count_distinct("seq"), F.count_distinct("request_id"), F.max("kind")).first()[:] == (1_500, 2_501, "posts")
+    written = sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out))
+    assert written < 1_500 * 2_501 / 2
