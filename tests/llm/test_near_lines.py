@@ -30,7 +30,8 @@ def is_slip(a, b, common):
     if len(a) == len(b):
         at = next(i for i in range(len(a)) if a[i] != b[i])
         swapped = a[at:at + 2] == b[at:at + 2][::-1] and a[at + 2:] == b[at + 2:]
-        return len(a) > 3 and (swapped or a[at + 1:] == b[at + 1:] and (a in common) != (b in common))
+        sure = a in common or b in common or any(re.fullmatch("[^a-z]*[a-z]{8,}[^a-z]*", w) for w in (a, b))
+        return len(a) > 3 and (swapped or a[at + 1:] == b[at + 1:] and sure)
     return len(b) > 3 and any(b[:i] + b[i + 1:] == a for i in range(1, len(b)))
 
 
@@ -60,6 +61,8 @@ def brute_force(lines):
     (["You may enter the building after dark", "You may not enter the building after dark"], [0, 1]),
     (["They will hire the workers", "They will fire the workers"], [0, 1]),
     (["They live in the city", "They love in the city"], [0, 1]),
+    (["notes on gardening", "notes on gardenang", "notes on gardenxng"], [0]),
+    (["see site.org/cat/now", "see site.org/car/now"], [0, 1]),
     (["we went to the the market today", "we went to the market today"], [0]),
     (["a report on one matter", "a reprot on one matter", "a reprot on one mattter", "a reprot on onee mattter"], [0, 2]),
     (["data " + "q" * 40_000, "data " + "q" * 39_999], [0, 1]),
@@ -105,6 +108,20 @@ def test_same_lines_go_as_by_brute_force(spark):
     assert kept(spark, lines) == brute_force(lines)
 
 
+def test_slips_in_long_uncommon_words_go_as_by_brute_force(spark):
+    draw = random.Random(5)
+    words = ["gardening", "stationary", "workshop", "window"]
+    lines = []
+    for _ in range(150):
+        line = [draw.choice("abc"), "on", draw.choice(words)]
+        at = draw.randrange(len(line[2]))
+        line[2] = line[2][:at] + draw.choice("xyz") + line[2][at + 1:]
+        lines.append(" ".join(line))
+    want = brute_force(lines)
+    assert len(want) < len(set(lines))
+    assert kept(spark, lines) == want
+
+
 def test_columns_with_any_name_are_kept(spark):
     table = spark.createDataFrame([(1, "a b", 5, "x", 0), (2, "a b", 6, "y", 1)],
                                   "doc_id bigint, text string, removed int, _id string, `cut.lines` int")
