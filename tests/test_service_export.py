@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from postreel.__main__ import main, parser, run_export
@@ -143,6 +144,24 @@ def test_records_are_stored_once_however_many_requests_ask_for_them(spark, scrat
     assert max(rows.values()) == 2
 
 
+def test_rows_per_request_and_record_take_few_bytes(spark, scratch_dir):
+    """A made-up user with 1,500 records, whom 2,501 requests name with different end dates."""
+    seconds = [40_000 * i for i in range(1_500)]
+    requests, lookups, pages = made_up_answers(spark, [(0, None, 200, seconds), (seconds[-1], None, 200, [])])
+    days = F.pmod(F.col("request_id") * 37, F.lit(700)) + 1
+    often = (requests.drop("request_id").crossJoin(spark.range(2_501).withColumnRenamed("id", "request_id"))
+             .withColumn("end_date", F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")).cast("string")))
+    for name, table in (("export_requests", often), ("service_lookups", lookups), ("slice_pages", pages)):
+        table.write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "rows")
+    service_export.export_slices_query(spark, scratch_dir).write.parquet(out)
+    got = spark.read.parquet(out)
+    want = {n: sum(s < (n * 37 % 700 + 1) * 86_400 for s in seconds) for n in range(2_501)}
+    assert {r.request_id: r.n for r in got.groupBy("request_id").agg(F.count_distinct("id").alias("n")).collect()} == want
+    assert got.filter("id = concat('p', created_s) AND kind = 'posts'").count() == got.count() == sum(want.values())
+    assert sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out)) < sum(want.values()) / 2
+
+
 def test_coverage_does_not_depend_on_the_bucket_width(spark):
     pages = spark.createDataFrame(
         [("author", "u", "posts", a, b, True, 0, None) for a, b in [(0, 50), (10, 20), (60, 90), (85, 200), (300, None)]],
