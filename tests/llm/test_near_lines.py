@@ -7,8 +7,10 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from postreel.llm import near_lines
 from postreel.llm.near_lines import clean_lines
 
 DOCS = "doc_id bigint, text string"
@@ -128,3 +130,22 @@ def test_columns_with_any_name_are_kept(spark):
     rows = [tuple(r) for r in clean_lines(table, count_as="n").orderBy("doc_id").collect()]
     assert rows == [(1, "a b", 5, "x", 0, 0), (2, "", 6, "y", 1, 1)]
     assert clean_lines(table, drop_emptied=True).count() == 1
+
+
+def test_words_written_twice_go_as_by_brute_force(spark):
+    plain = ["a note on the 😀 garden", " leads a b c d", "trails a b c d ", "two  spaces in one line", "aa a aa a aa", "one two three four"]
+    lines = list(plain)
+    for line in plain:
+        words = line.split(" ")
+        for i, word in enumerate(words):
+            lines += [" ".join(words[:i] + [word] * n + words[i:]) for n in (1, 2)]
+    assert kept(spark, lines) == brute_force(lines)
+
+
+def test_lines_are_not_all_split_into_words(spark):
+    docs = spark.createDataFrame([(1, "a b c\na b d")], DOCS)
+    lines = near_lines._lines(docs).withColumn("place", F.struct("doc_id", "number", "line"))
+    for table in (near_lines._shared_halves(lines), near_lines._written_twice(lines)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "posexplode(split(text#" in plan
+        assert not re.search(r"split\(\w+#\d+,  , ", plan)
